@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seekframe.operators import conditions as C
 from seekframe.operators import writelog as W
 from seekframe.operators.ranks import global_rank
-from seekframe.session import new_location
+from seekframe.session import new_location, path_exists
 from seekframe.sources import tables
 from seekframe.sources.collections import Collection
 from seekframe.sources.tables import DOC_COLUMNS, DOC_KEY
@@ -299,3 +299,50 @@ SELECT index_name, field_name, count(*) AS n_lines, min(issued_at) AS first_issu
 WHERE NOT EXISTS (SELECT 1 FROM field_mappings m WHERE m.index_name = k.index_name AND m.field_name = k.field_name)
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------------------
+# Resumable replay
+
+
+def resume_bulk_apply(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                      stop_after: int | None = None) -> DataFrame:
+    """Apply the log month by month, recording progress after each round.
+
+    Round k covers the lines issued in the k-th calendar month present in
+    the log (a contiguous range of the (issued_at, batch_id) order). After a
+    round, its merged state is written to ``state/round_k`` and then a
+    progress record to ``progress/round_k``; a restart with the same
+    ``work_dir`` loads the last recorded state and continues with the next
+    round, so no round is applied twice. ``stop_after`` stops after that
+    many rounds of this run (as an interruption would).
+    """
+    work = work_dir or new_location(spark, "bulk_apply")
+    docs, ops = tables.documents(spark, base_dir), tables.write_log(spark, base_dir)
+    month = F.date_trunc("month", F.col("issued_at"))
+    # One row per month of the log: bounded by the time span, not the volume.
+    months = [r["m"] for r in ops.select(month.alias("m")).distinct().orderBy("m").collect()]
+    done = 0
+    if path_exists(spark, f"{work}/progress"):
+        done = spark.read.json(f"{work}/progress").agg(F.max("round")).first()[0] or 0
+    state_path = f"{work}/state/round_{done:05d}"
+    if done == 0 and not path_exists(spark, state_path):
+        W.merge_events(W.document_events(docs)).write.mode("overwrite").parquet(state_path)
+    ran = 0
+    for k in range(done + 1, len(months) + 1):
+        if stop_after is not None and ran >= stop_after:
+            return spark.createDataFrame([], tables.DOC_SCHEMA_DDL)
+        lo = months[k - 1]
+        hi = months[k] if k < len(months) else None
+        cond = month == F.lit(lo)
+        prev = spark.read.parquet(state_path)
+        state = W.merge_events(prev.unionByName(W.line_events(ops.filter(cond))))
+        state_path = f"{work}/state/round_{k:05d}"
+        state.write.mode("overwrite").parquet(state_path)
+        record = spark.createDataFrame([(k, str(lo), str(hi), state_path)], "round int, lo string, hi string, state string")
+        record.coalesce(1).write.mode("overwrite").json(f"{work}/progress/round_{k:05d}")
+        ran += 1
+    final = f"{work}/final"
+    if not path_exists(spark, final):
+        W.materialize(spark.read.parquet(state_path)).write.mode("overwrite").partitionBy("index_name").parquet(final)
+    return spark.read.parquet(final).select(*DOC_COLUMNS)
