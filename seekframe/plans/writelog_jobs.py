@@ -324,7 +324,7 @@ def resume_bulk_apply(spark: SparkSession, base_dir: str, work_dir: str | None =
     months = [r["m"] for r in ops.select(month.alias("m")).distinct().orderBy("m").collect()]
     done = 0
     if path_exists(spark, f"{work}/progress"):
-        done = spark.read.json(f"{work}/progress").agg(F.max("round")).first()[0] or 0
+        done = spark.read.json(f"{work}/progress/*").agg(F.max("round")).first()[0] or 0
     state_path = f"{work}/state/round_{done:05d}"
     if done == 0 and not path_exists(spark, state_path):
         W.merge_events(W.document_events(docs)).write.mode("overwrite").parquet(state_path)

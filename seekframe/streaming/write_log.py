@@ -34,14 +34,14 @@ from seekframe.sources.tables import WRITE_LOG_SCHEMA_DDL
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The write log's Parquet files as a stream, in file order.
 
-    ``path`` is a folder of log files, or ``folder/name-glob`` to take only
-    the matching files of a folder.
+    ``path`` is a folder (or a glob of folders) of log files, or
+    ``folder/name.parquet`` to take only that file of a folder.
     """
     reader = spark.readStream.schema(StructType.fromDDL(WRITE_LOG_SCHEMA_DDL))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") or "*" in name:
+    if name.endswith(".parquet"):
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)
