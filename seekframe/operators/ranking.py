@@ -25,19 +25,25 @@ K1 = 1.2
 B = 0.75
 
 
-def corpus_stats(df: DataFrame, needs) -> dict:
+def corpus_stats(df: DataFrame, needs, extra: dict | None = None) -> dict:
     """Per-field document count, average length and document frequencies.
 
     ``needs`` lists the (field, token) pairs a query scores. The result is a
-    small dict: three numbers per field plus one per query token.
+    small dict: three numbers per field plus one per query token. ``extra``
+    names further aggregate columns computed in the same pass (their values
+    are returned under ``"extra"``).
     """
     fields = needs.fields()
-    if not fields:
+    extra = extra or {}
+    if not fields and not extra:
         return {}
-    aggs = []
+    aggs = [c.alias(name) for name, c in extra.items()]
     names = {}
+    # Tokenise each field once per row in a projection; the aggregate then
+    # reads the arrays several times without re-running the expression.
+    df = df.select("*", *[T.tokens(F.col(f)).alias(f"_stats_tokens_{i}") for i, f in enumerate(fields)])
     for i, f in enumerate(fields):
-        toks = T.tokens(F.col(f))
+        toks = F.col(f"_stats_tokens_{i}")
         n = F.size(toks)
         aggs.append(F.count(F.when(n > 0, F.lit(1))).alias(f"n_{i}"))
         aggs.append(F.avg(F.when(n > 0, n)).alias(f"avg_{i}"))
@@ -46,7 +52,7 @@ def corpus_stats(df: DataFrame, needs) -> dict:
             names[alias] = (f, t)
             aggs.append(F.count(F.when(F.array_contains(toks, F.lit(t)), F.lit(1))).alias(alias))
     row = df.agg(*aggs).first()
-    stats = {}
+    stats = {"extra": {name: row[name] for name in extra}} if extra else {}
     for i, f in enumerate(fields):
         stats[f] = {"n_docs": row[f"n_{i}"], "avg_len": row[f"avg_{i}"], "df": {}}
     for alias, (f, t) in names.items():

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seekframe.functions import text as T
 from seekframe.operators import conditions as C
 from seekframe.operators.ranking import corpus_stats
 from seekframe.sources.collections import Collection, scan_collections, scan_doc_types
@@ -109,6 +110,7 @@ class SearchResult:
     size: int
     paged: bool
     page: Page | None
+    known_total: int | None = None
 
     def page_rows(self) -> DataFrame:
         """The requested page, with ``rank`` = 1-based place in the full order."""
@@ -120,7 +122,10 @@ class SearchResult:
         return top.withColumn("rank", (F.row_number().over(w) + F.lit(self.offset)).cast("int"))
 
     def total(self) -> int:
-        """Number of hits before paging (a distributed count)."""
+        """Number of hits before paging (a distributed count, or the one taken
+        while the ranking statistics were computed)."""
+        if self.known_total is not None:
+            return self.known_total
         return self.hits.count()
 
     def summary(self) -> DataFrame:
@@ -180,6 +185,8 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
     if ranked is None:
         ranked = not named_orders
     df = coll.df
+    known_total = None
+    hits = None
     if req.predicate is not None:
         pred = req.predicate if isinstance(req.predicate, Column) else F.expr(req.predicate)
         pred = F.coalesce(pred, F.lit(False))
@@ -193,13 +200,25 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
             query = C.fill_shared_value(req.query, req.value)
             stats = None
             if ranked:
+                # One pass gives the corpus statistics and the hit count.
                 needs = C.ScoreNeeds()
-                C.compile_bool(C.Compiler(coll, None, needs), query)
-                stats = corpus_stats(df, needs) if needs.terms else {}
+                plain_pred, _ = C.compile_bool(C.Compiler(coll, None, needs), query)
+                stats = corpus_stats(df, needs, {"hits": F.count(F.when(plain_pred, F.lit(1)))})
+                known_total = stats["extra"]["hits"]
+            if ranked and needs.terms:
+                # Tokenise each scored field once per row; the score reads the
+                # saved array many times (term counts, lengths).
+                base_cols = df.columns
+                for f in needs.fields():
+                    df = df.withColumn(C.token_column(f), T.tokens(F.col(f)))
+                coll = coll.with_df(df)
             pred, score = C.compile_bool(C.Compiler(coll, stats), query)
+            if ranked and needs.terms:
+                hits = df.filter(pred).withColumn("_score", score.cast("double")).select(*base_cols, "_score")
             if not ranked:
                 score = F.lit(None).cast("double")
-    hits = df.filter(pred).withColumn("_score", score.cast("double"))
+    if hits is None:
+        hits = df.filter(pred).withColumn("_score", score.cast("double"))
     if named_orders:
         order = sort_columns(coll, named_orders)
     else:
@@ -211,7 +230,7 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
         offset, size = page.offset(), page.size()
     else:
         offset, size = 0, DEFAULT_RESULT_SIZE
-    return SearchResult(hits, order, offset, size, page is not None, page)
+    return SearchResult(hits, order, offset, size, page is not None, page, known_total)
 
 
 def sorted_page(coll: Collection, orders, page: Page | None) -> DataFrame:

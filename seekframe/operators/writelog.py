@@ -151,8 +151,9 @@ def line_events(ops: DataFrame, phase: int = 1) -> DataFrame:
     as a digit string is read as that number; ``created_at`` is read from
     its ISO-8601 text.
     """
-    ops = valid_lines(ops)
-    v = F.try_parse_json(F.col("source"))
+    # Parse each source once into a column; every field is then read from it.
+    ops = valid_lines(ops).withColumn("_source_v", F.try_parse_json(F.col("source")))
+    v = F.col("_source_v")
     action = F.col("action")
     is_reset = action.isin("index", "delete")
     is_index = action == "index"
@@ -247,7 +248,8 @@ def replace_document(docs: DataFrame, doc: DataFrame) -> DataFrame:
 
 def documents_from_sources(lines: DataFrame) -> DataFrame:
     """Build documents from ``index`` lines' JSON sources (key columns kept as is)."""
-    v = F.try_parse_json(F.col("source"))
+    lines = lines.withColumn("_source_v", F.try_parse_json(F.col("source")))
+    v = F.col("_source_v")
     cols = [F.col("doc_id"), F.col("index_name"), F.col("doc_type")]
     for f, t in SCALAR_FIELDS.items():
         cols.append(_json_value(v, f"$.{f}", t).alias(f))
