@@ -63,13 +63,33 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long texts, so that work per row is heavy.
+HEAVY_TABLES = ("doc_snapshot", "doc_ops")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    A Parquet file with one row group is one split, so every row would be
+    tokenised or parsed by a single task. When the scan has fewer splits
+    than the default parallelism it is repartitioned round-robin (filters
+    and column pruning still reach the scan below the repartition); a large
+    table already has more splits than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; the store's own tables use their declared schema."""
     reader = spark.read
     ddl = DECLARED.get(name)
     if ddl is not None:
         reader = reader.schema(StructType.fromDDL(ddl))
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if name in HEAVY_TABLES else df
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
