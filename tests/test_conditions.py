@@ -8,6 +8,8 @@ from seekframe.operators import conditions as C
 from seekframe.operators.search import Page, SearchRequest, SortKey, search
 from seekframe.sources.collections import Collection
 
+# Made-up articles for the test, with a null status, views and tags, an empty
+# tag list, a null body and mixed letter case.
 ARTICLES = [
     (1, "post", "Quick brown fox", "The quick brown fox jumps", "Live", 10, ["pets", "wild"]),
     (2, "post", "Lazy dog", "A brown, quick dog. Quick!", "live", 20, ["pets"]),

@@ -38,7 +38,7 @@ def test_replay_is_one_shuffle_on_the_key(spark, data_dir):
     assert p.count("hashpartitioning(index_name") == 1
 
 
-def test_job_outputs_have_contract_columns(spark, data_dir):
+def test_job_outputs_have_documented_columns(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     assert S.flagship_search(spark, base).columns == ["rank", "doc_id", "score", "total_hits"]
     assert WL.hot_documents(spark, base).columns == ["rank", "index_name", "doc_type", "doc_id", "n_writes", "n_updates"]

@@ -35,7 +35,9 @@ def line(batch, seq, day, action, index, dtype, doc_id, source, late_hours=0):
     return (batch, seq, issued, issued + dt.timedelta(hours=late_hours, seconds=seq), action, index, dtype, doc_id, src)
 
 
-# File order follows arrival; batch 10 was issued first but arrives last.
+# A made-up write log for the test, including deliberately broken lines (an
+# unknown action, cut-off JSON, a missing id, a non-object source). File order
+# follows arrival; batch 10 was issued first but arrives last.
 LOG = [
     line(11, 0, 2, "update", "wiki", "page", 1, {"views": "12"}),
     line(11, 1, 2, "update", "forum", "thread", 2, {"author": {"name": "Y"}}),
