@@ -159,3 +159,18 @@ def test_tokens_split_on_combining_marks_and_punctuation(spark):
 
 def test_wildcard_escapes_like_characters():
     assert T.wildcard_to_like("a%b_c*d?") == "a\\%b\\_c%d_"
+
+
+def test_query_string_treats_and_or_not_as_words():
+    bq = C.query_string_to_bool("body", "quick AND fox")
+    assert [c.value for c in bq.should] == ["quick", "AND", "fox"] and not bq.must
+
+
+def test_union_of_stored_collections_tags_rows(spark):
+    from seekframe.sources.collections import union_collections
+
+    a = spark.createDataFrame([(1, "x")], "id long, title string")
+    b = spark.createDataFrame([(2, 5)], "id long, views int")
+    out = union_collections({"first": a, "second": b})
+    rows = sorted((r["id"], r["index_name"], r["title"], r["views"]) for r in out.collect())
+    assert rows == [(1, "first", "x", None), (2, "second", None, 5)]
