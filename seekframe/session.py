@@ -1,35 +1,35 @@
-"""Session helpers: the shared work folder and scalar results.
+"""The shared work folder.
 
 Jobs that save tables, progress records or streaming checkpoints put them
 under the folder the cluster names in ``spark.checkpoint.dir``, which must be
 shared by all executors. When the setting is missing and Spark runs in local
-mode (tests, a laptop), a fresh folder is made and recorded in the session.
+mode (tests, a laptop), a fresh temporary folder serves the session instead.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder (``spark.checkpoint.dir``)."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared work folder (``spark.checkpoint.dir``).
+
+    Without that setting, the checkpoint folder the context already has is
+    used; only a local session gets a new one.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; name a folder shared by all executors"
-            )
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="seekframe-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -38,35 +38,9 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/seekframe/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def scalar_row(df: DataFrame):
-    """Collect a one-row aggregate (a bounded result such as corpus statistics)."""
-    return df.first()
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def ensure_exists_local(path: str) -> None:
-    """Create a local folder (used only for folders this library owns)."""
-    os.makedirs(local_path(path), exist_ok=True)
