@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import os
+import tempfile
+import zipfile
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seekframe.session import new_location
@@ -108,5 +111,18 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
     )
 
 
-def all_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInPandas`` with this package sent to the executors, which may not have it installed."""
+    context = df.sparkSession.sparkContext
+    if not getattr(context, "_seekframe_sent", False):
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="seekframe-"), "seekframe-package.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for folder, _, names in os.walk(package):
+                for name in names:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        out.write(path, os.path.relpath(path, os.path.dirname(package)))
+        context.addPyFile(archive)
+        context._seekframe_sent = True
+    return df.mapInPandas(function, schema)
