@@ -45,9 +45,13 @@ def runs(values: np.ndarray, k: int) -> np.ndarray:
     if not values.size:
         return values
     k = min(k, values.size)
-    total = np.zeros(values.size - k + 1, dtype=np.uint64)
-    for i in range(k):
-        total = total * np.uint64(BASE) + values[i : values.size - k + 1 + i]
+    total, m = values, 1  # runs of m values, doubled and prolonged by one until m is k
+    for bit in bin(k)[3:]:
+        total = total[:-m] * np.uint64(pow(BASE, m, 1 << 64)) + total[m:]
+        m *= 2
+        if bit == "1":
+            total = total[:-1] * np.uint64(BASE) + values[m:]
+            m += 1
     return mixed(total + np.uint64(k))
 
 
