@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seekframe.session import new_location
 
@@ -111,7 +112,7 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
     )
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInPandas`` with this package sent to the executors, which may not have it installed."""
     context = df.sparkSession.sparkContext
     if not getattr(context, "_seekframe_sent", False):
