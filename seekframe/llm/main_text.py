@@ -120,7 +120,7 @@ def extract(pages: DataFrame, html_col: str = "html", into: str = "main_text") -
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(**{into: [main_text(page) for page in batch[html_col]]})[names]
+            yield batch.assign(**{into: pd.Series([main_text(page) for page in batch[html_col]], dtype=object)})[names]
 
     schema = pages.drop(into).schema.add(into, "string")
     names = schema.names
