@@ -5,8 +5,9 @@ trained on all trusted texts: tasks count the n-grams of their share, and the
 counts are summed by n-gram across the cluster. Lower orders count distinct
 contexts. Every document then gets its bits per character. How far that lies from the
 usual value of its language, in proportion to what chance allows a text of that
-length, is held against a high quantile of the trusted texts' own distances. Text that
-is too surprising fails, and so does text that repeats itself.
+length, is held against a high quantile of the distances of trusted texts. Text that is
+too surprising fails, and so does text that repeats itself. Half of the trusted
+texts teach the model, and the other half, which it has not seen, set the limits.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from seekframe.llm.rows import keyed, map_batches, saved, select_rows, table
 
 ORDER, SYMBOLS = 4, 40
-#: Trusted texts whose distance is within the limit of their language.
-QUANTILE = 0.995
+#: Share of trusted texts within the quantile of their language, and the room beyond it.
+QUANTILE, MARGIN = 0.995, 1.25
 
 
 def symbol_table() -> np.ndarray:
@@ -107,20 +108,21 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
              lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
     """One row per document: key, id, lang, n_chars, bits, distance, limit, good.
 
-    ``trusted`` holds the ids of trusted documents in column ``id``. A language
-    without trusted texts has the limit of all. Texts without characters, and all
+    ``trusted`` holds the ids of trusted documents in column ``id``. A language's
+    limit is at least that of all, as its trusted texts may be few. Texts without characters, and all
     texts if none is trusted, are good.
     """
     texts = keyed(docs).select(
         "key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{lang_col}`").alias("lang"), F.col(f"row.`{text_col}`").alias("text"))
     trusted = trusted.where("id is not null").select("id").distinct()
+    taught = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
     counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-    lessons = select_rows(texts.select(F.col("id").alias("key"), "text"), trusted.select(F.col("id").alias("key")), keep=True)
+    lessons = select_rows(texts.select(F.col("id").alias("key"), "text"), trusted.where(taught).select(F.col("id").alias("key")), keep=True)
     found = count_grams(lessons).toPandas()  # SYMBOLS ** ORDER rows at most
     counts[found["gram"]] = found["n"]
     scores = saved(scored(texts, bits(counts)), "scores")
 
-    known = scores.where("bits is not null").join(trusted, "id", "left_semi")
+    known = scores.where("bits is not null").join(trusted.where(~taught), "id", "left_semi")
     usual = known.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("usual"))
     every = known.agg(F.percentile_approx("bits", 0.5).alias("usual_of_all"))
     distance = F.abs(F.col("bits") - F.coalesce("usual", "usual_of_all")) * F.sqrt("n_chars")
@@ -134,7 +136,7 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
     limits = far.groupBy("lang").agg(F.percentile_approx("distance", quantile, 100_000).alias("own")).withColumnRenamed("lang", "of")
     limit_of_all = far.agg(F.percentile_approx("distance", quantile, 100_000).alias("common"))
     return measured(scores).join(F.broadcast(limit_of_all)).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
-        "limit", F.coalesce("own", "common")).withColumn(
+        "limit", MARGIN * F.greatest("own", "common")).withColumn(
         "good", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).drop("of", "own", "common")
 
 
