@@ -14,8 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.rows import SPACES, keyed, saved, select_rows, table
-from seekframe.session import new_location
+from seekframe.llm.rows import SPACES, keyed, likely_rows, saved, select_rows, table, work_folder
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -23,6 +22,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Many small stores: without this, each reserves some megabytes of disk that it never uses.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -75,13 +76,14 @@ def copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     doc_id = F.col(f"row.`{id_col}`")
     document = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.col("key"))
     rows = keyed(docs)
-    arrivals = new_location(spark, "llm/digests")
+    arrivals = work_folder(spark, "digests")
     rows.select(digest(text).alias("digest"), document.alias("document")).write.parquet(arrivals)
-    state = update_state(spark, arrivals, new_location(spark, "llm/dedup-state"))
+    state = update_state(spark, arrivals, work_folder(spark, "dedup-state"))
 
     arrived = spark.read.parquet(arrivals)
     hits = saved(arrived.join(state.where("n > 1"), "digest").select("digest", "document.key"), "hits")
-    texts = select_rows(rows.select("key", text.alias("text"), document.alias("document")), hits, keep=True)
+    # A few texts without a copy may come along; they make groups of one.
+    texts = likely_rows(rows.select("key", text.alias("text"), document.alias("document")), hits)
     texts = texts.withColumn("digest", digest(F.col("text")))
     groups = saved(
         texts.groupBy("digest", "text").agg(F.min("document").alias("first"), F.count(F.lit(1)).alias("group_size"))

@@ -51,17 +51,18 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float
         "source", "source_size", F.least("limit", F.col("weight") * F.lit(float(found or 0.0))).alias("target"))
 
 
-def plan(docs: DataFrame, text_col: str = "text", source_col: str = "source", seed: int = 7,
+def plan(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", seed: int = 7,
          weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most_epochs: float = MOST_EPOCHS,
          ) -> tuple[DataFrame, DataFrame]:
     """The documents' (key, row, place, source, size) and the cut of each source.
 
     A cut says how often each document of the source is taken (``epochs``), up
     to which place in random order it is taken once more, and how many words
-    the document at that place gives. Null texts have no words.
+    the document at that place gives. Null texts have no words. The order depends
+    on the ids alone, so that another run takes the same documents.
     """
     rows = keyed(docs).select(
-        "key", "row", F.struct(F.xxhash64(F.lit(seed), "key").alias("draw"), "key").alias("place"),
+        "key", "row", F.struct(F.xxhash64(F.lit(seed), F.col(f"row.`{id_col}`")).alias("draw"), "key").alias("place"),
         F.col(f"row.`{source_col}`").alias("source"), n_words(F.col(f"row.`{text_col}`")).alias("size"))
     small = saved(rows.select("place", "source", "size"), "sizes")
     aims = saved(targets(small.groupBy("source").agg(F.sum("size").alias("source_size")),

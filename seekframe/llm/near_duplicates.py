@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seekframe.llm.graph import components
 from seekframe.llm.hashing import MinHash, mixed, shingles
-from seekframe.llm.rows import keyed, map_batches, saved, select_rows, table
+from seekframe.llm.rows import keyed, likely_rows, map_batches, saved, select_rows, table
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, LABEL = 32, 8
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             "key", F.col("node").alias("rep"), "size", F.col("root").alias("group"), "blocks",
             F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")), "candidates")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = select_rows(texts.select("key", "text"), members, keep=True).join(members, "key").select("*", other).select(
+    pairs = likely_rows(texts.select("key", "text"), members).join(members, "key").select("*", other).select(
         "group", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
         "rep", "size", "block", "text")
     verified = saved(compare(pairs, words, threshold), "verified")

@@ -134,13 +134,13 @@ def plan(histogram: np.ndarray) -> tuple[list[tuple[int, int, int, int, int]], i
 
 
 def assigned(documents: DataFrame) -> DataFrame:
-    """(key, pieces) from (key, tokens): the parts of each document with their sequence and offset there."""
+    """(key, pieces) from (key, id, tokens): the parts of each document with their sequence and offset there."""
     spark = documents.sparkSession
     rest = F.col("tokens") % WINDOW
     rows = documents.select(
         "key", (F.col("tokens") - rest).alias("whole_tokens"), rest.alias("rest"),
         F.floor(F.col("tokens") / WINDOW).alias("whole"), F.ceil(rest / STEP).cast("int").alias("step"),
-        F.xxhash64("key").alias("draw"), F.lit(1).alias("one"), F.lit(0).alias("all"))
+        F.xxhash64("id").alias("draw"), F.lit(1).alias("one"), F.lit(0).alias("all"))
     ranked = running_sums(rows, ["all"], ["step", "draw", "key"], ["one", "rest", "whole"])
     # One row for each of a few hundred lengths reaches the driver, and as many places are broadcast.
     lengths = ranked.groupBy("step").agg(
@@ -197,7 +197,7 @@ def pack(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: str =
     """
     texts = keyed(docs).select("key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{text_col}`").alias("text"))
     documents = saved(tokenised(texts, tokenizer), "tokens")
-    placed = documents.join(assigned(documents.select("key", "tokens")), "key").drop("key")
+    placed = documents.join(assigned(documents.select("key", "id", "tokens")), "key").drop("key")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -21,13 +21,34 @@ FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
 
 
+_made: list[str] = []
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared work folder; :func:`made_since` lists those of this process."""
+    _made.append(new_location(spark, f"llm/{name}"))
+    return _made[-1]
+
+
+def made_since(start: int = 0) -> list[str]:
+    return _made[start:]
+
+
+def remove(spark: SparkSession, folders: list[str]) -> None:
+    """Delete work folders that this process made, once nothing reads them any more."""
+    for folder in folders:
+        if folder in _made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
     This cuts the lineage: later steps survive lost executors without
     repeating the work, and non-deterministic partitioning is fixed.
     """
-    path = new_location(df.sparkSession, f"llm/{name}")
+    path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -53,12 +74,10 @@ def keyed(docs: DataFrame) -> DataFrame:
         return keyed(saved(docs, "rows"))
 
 
-def select_rows(rows: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
-    """The rows whose ``key`` is in ``keys`` (or, with ``keep=False``, the others).
+def marked_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with column ``_hit``: true where ``key`` is in ``keys``, and for a few others.
 
-    A filter of fixed size built from ``keys`` decides most rows where they
-    are read; only rows that hit it are shuffled for the exact join. When the
-    keys outgrow the filter, more rows are shuffled; the result is the same.
+    The filter is broadcast and has a fixed size. When the keys outgrow it, more of the others are marked.
     """
     place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
     bitmaps = (
@@ -68,19 +87,29 @@ def select_rows(rows: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     )
     bit = place % BITMAP_BITS
     byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    hit = F.coalesce(F.expr("_byte >> _shift") % 2 == 1, F.lit(False))
-    marked = (
+    return (
         rows.withColumn("_bitmap", F.floor(place / BITMAP_BITS))
         .join(F.broadcast(bitmaps), "_bitmap", "left")
         .withColumns({"_byte": byte, "_shift": (bit % 8).cast("int")})
-        .withColumn("_hit", hit)
+        .select(*rows.columns, F.coalesce(F.expr("_byte >> _shift") % 2 == 1, F.lit(False)).alias("_hit"))
     )
-    hits = marked.where("_hit").select(*rows.columns)
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows whose ``key`` is in ``keys`` and a few others, without a shuffle; for use before an exact join."""
+    return marked_rows(rows, keys).where("_hit").drop("_hit")
+
+
+def select_rows(rows: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
+    """The rows whose ``key`` is in ``keys`` (or, with ``keep=False``, the others).
+
+    Only rows that hit the filter of :func:`marked_rows` are shuffled for the exact join.
+    """
     if keep:
-        return hits.join(keys.select("key"), "key", "left_semi")
-    return marked.where("not _hit").select(*rows.columns).unionByName(
-        hits.join(keys.select("key"), "key", "left_anti")
-    )
+        return likely_rows(rows, keys).join(keys.select("key"), "key", "left_semi")
+    marked = marked_rows(rows, keys)
+    return marked.where("not _hit").drop("_hit").unionByName(
+        marked.where("_hit").drop("_hit").join(keys.select("key"), "key", "left_anti"))
 
 
 def running_sums(df: DataFrame, group: list[str], order: list[str], values: list[str]) -> DataFrame:
