@@ -71,40 +71,13 @@ def hit_count(docs: DataFrame, predicate) -> DataFrame:
     return docs.agg(F.count(F.when(F.coalesce(predicate, F.lit(False)), F.lit(1))).cast("double").alias("n_hits_estimate"))
 
 
-def frequent_tokens(docs: DataFrame, field: str, min_share: float, sample_rows: int = 200_000,
-                    seed: int = 17) -> DataFrame:
-    """Tokens found in at least ``min_share`` of the documents, with their df.
-
-    Pass 1 finds candidates on a Bernoulli sample of documents sized to about
-    ``sample_rows`` (the whole table when smaller), keeping tokens at half the
-    threshold so that a frequent token is missed only with negligible
-    probability. Pass 2 counts the candidates exactly over all documents, so
-    the shuffle carries only candidate tokens; the reported df is exact.
-    The candidate set is bounded by ``(distinct tokens per document) /
-    (min_share / 2)`` whatever the table size.
+def frequent_tokens(docs: DataFrame, field: str, min_share: float) -> DataFrame:
+    """Tokens found in at least ``min_share`` of the documents, with their document frequency.
+
+    Every document is counted. Tasks count their own tokens first, so the
+    shuffle carries one row per task and token.
     """
-    toks = F.array_distinct(T.tokens(F.col(field)))
-    n_docs = docs.count()
-    if n_docs == 0:
-        return docs.sparkSession.createDataFrame([], "token string, df_estimate double")
-    fraction = min(1.0, sample_rows / n_docs)
-    threshold = min_share * n_docs
-    if fraction < 1.0:
-        sample = docs.sample(False, fraction, seed)
-        n_sample = sample.count()
-        cands = (
-            sample.select(F.explode(toks).alias("token")).groupBy("token").count()
-            .filter(F.col("count") >= F.lit(0.5 * min_share * max(n_sample, 1)))
-            .select("token")
-        )
-        # Bounded by distinct-tokens-per-document / (min_share / 2).
-        words = [r["token"] for r in cands.collect()]
-        if not words:
-            return docs.sparkSession.createDataFrame([], "token string, df_estimate double")
-        toks = F.array_intersect(toks, F.array(*[F.lit(w) for w in words]))
-    return (
-        docs.select(F.explode(toks).alias("token"))
-        .groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-        .filter(F.col("df") >= F.lit(threshold))
-        .select("token", F.col("df").cast("double").alias("df_estimate"))
-    )
+    counted = docs.select(F.explode(F.array_distinct(T.tokens(F.col(field)))).alias("token")).groupBy("token").count()
+    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
+    return counted.join(F.broadcast(n_docs)).where(F.col("count") >= F.col("n_docs") * F.lit(min_share)).select(
+        "token", F.col("count").cast("double").alias("df_estimate"))

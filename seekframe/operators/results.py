@@ -8,8 +8,8 @@ from pyspark.sql.types import DateType, StructType
 
 from seekframe.functions import text as T
 
-# Doubles beyond 2^53 are not all whole-number exact as longs; keep them as doubles.
-_EXACT_LONG_LIMIT = float(2**53)
+# Whole doubles inside the range of bigint are exact there.
+_LONG_LIMIT = float(2**63)
 
 # Timestamps in JSON documents: ISO-8601 in UTC, to the microsecond.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -45,7 +45,7 @@ def whole_number_json(c: Column) -> Column:
     Both branches are variants, so Spark does not widen the integer back to a
     double when it unifies the two sides.
     """
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(_EXACT_LONG_LIMIT))
+    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(_LONG_LIMIT))
     return F.when(c.isNull(), F.lit(None).cast("variant")).when(
         whole, c.cast("bigint").cast("variant")
     ).otherwise(c.cast("variant"))

@@ -31,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seekframe.functions.documents import json_object
 from seekframe.sources.tables import DOC_COLUMNS, DOC_KEY
 
 VALID_ACTIONS = ("index", "update", "delete")
@@ -57,7 +58,7 @@ LINE_KEY = ["batch_id", "seq"]
 
 def source_is_object(source: Column) -> Column:
     """True when the text parses as a JSON object (null for anything else)."""
-    return F.json_object_keys(source).isNotNull()
+    return json_object(source).isNotNull()
 
 
 def line_reason(ops: DataFrame) -> Column:
@@ -76,6 +77,11 @@ def line_reason(ops: DataFrame) -> Column:
     )
 
 
+def addressed() -> Column:
+    """Whether a line names a known action and a document."""
+    return F.col("action").isin(*VALID_ACTIONS) & F.col("doc_id").isNotNull()
+
+
 def valid_lines(ops: DataFrame) -> DataFrame:
     return ops.filter(line_reason(ops).isNull())
 
@@ -151,8 +157,9 @@ def line_events(ops: DataFrame, phase: int = 1) -> DataFrame:
     as a digit string is read as that number; ``created_at`` is read from
     its ISO-8601 text.
     """
-    # Parse each source once into a column; every field is then read from it.
-    ops = valid_lines(ops).withColumn("_source_v", F.try_parse_json(F.col("source")))
+    # Each source is read once; what makes it valid is what its fields are read from.
+    ops = ops.withColumn("_source_v", json_object(F.col("source")))
+    ops = ops.filter(addressed() & ((F.col("action") == "delete") | F.col("_source_v").isNotNull()))
     v = F.col("_source_v")
     action = F.col("action")
     is_reset = action.isin("index", "delete")
@@ -279,13 +286,13 @@ def late_lines(ops: DataFrame, lag_seconds: int = 3600) -> DataFrame:
 
 
 def write_counts(ops: DataFrame) -> DataFrame:
-    """Valid writes and updates per key, each distinct line once.
+    """Writes and updates per key, each distinct line once, whether or not its source can be read.
 
     Lines are de-duplicated on (batch_id, seq) first (an even shuffle), then
     counted per key with map-side partial counts, so a hot key costs one
     partial row per task.
     """
-    lines = dedupe(valid_lines(ops).select("batch_id", "seq", "action", *DOC_KEY))
+    lines = dedupe(ops.filter(addressed()).select("batch_id", "seq", "action", *DOC_KEY))
     return lines.groupBy(*DOC_KEY).agg(
         F.count(F.lit(1)).alias("n_writes"),
         F.count(F.when(F.col("action") == "update", F.lit(1))).alias("n_updates"),

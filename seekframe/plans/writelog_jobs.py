@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seekframe.operators import conditions as C
 from seekframe.operators import writelog as W
 from seekframe.operators.ranks import global_rank
-from seekframe.session import new_location, path_exists
+from seekframe.session import is_written, new_location, path_exists
 from seekframe.sources import tables
 from seekframe.sources.collections import Collection
 from seekframe.sources.tables import DOC_COLUMNS, DOC_KEY
@@ -29,8 +29,7 @@ def save_state(spark: SparkSession, df: DataFrame, name: str, out_dir: str | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(out)
-    back = spark.read.parquet(out)
-    return back.select(*[c for c in df.columns])
+    return spark.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def quarantine(spark: SparkSession, ops: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -92,15 +91,18 @@ def hot_documents(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     )
 
 
-_VALID_LINES_SQL = f"""
+_ADDRESSED_LINES_SQL = """
 SELECT DISTINCT ON (batch_id, seq) * FROM doc_ops
 WHERE action IN ('index', 'update', 'delete') AND doc_id IS NOT NULL
-  AND (action = 'delete' OR coalesce({_VALID_SOURCE_SQL}, false))
+"""
+_VALID_LINES_SQL = f"""
+SELECT * FROM ({_ADDRESSED_LINES_SQL})
+WHERE action = 'delete' OR coalesce({_VALID_SOURCE_SQL}, false)
 """
 
 # Top ten keys by valid distinct writes.
 HOT_DOCUMENTS_SQL = f"""
-WITH l AS ({_VALID_LINES_SQL}),
+WITH l AS ({_ADDRESSED_LINES_SQL}),
 c AS (SELECT index_name, doc_type, doc_id, count(*) AS n_writes, count(*) FILTER (WHERE action = 'update') AS n_updates
       FROM l GROUP BY ALL),
 r AS (SELECT CAST(row_number() OVER (ORDER BY n_writes DESC, doc_id, index_name, doc_type) AS INTEGER) AS rank, *
@@ -324,9 +326,9 @@ def resume_bulk_apply(spark: SparkSession, base_dir: str, work_dir: str | None =
     months = [r["m"] for r in ops.select(month.alias("m")).distinct().orderBy("m").collect()]
     done = 0
     if path_exists(spark, f"{work}/progress"):
-        done = spark.read.json(f"{work}/progress/*").agg(F.max("round")).first()[0] or 0
+        done = spark.read.schema("round int").json(f"{work}/progress/*").agg(F.max("round")).first()[0] or 0
     state_path = f"{work}/state/round_{done:05d}"
-    if done == 0 and not path_exists(spark, state_path):
+    if done == 0 and not is_written(spark, state_path):
         W.merge_events(W.document_events(docs)).write.mode("overwrite").parquet(state_path)
     ran = 0
     for k in range(done + 1, len(months) + 1):
@@ -343,6 +345,6 @@ def resume_bulk_apply(spark: SparkSession, base_dir: str, work_dir: str | None =
         record.coalesce(1).write.mode("overwrite").json(f"{work}/progress/round_{k:05d}")
         ran += 1
     final = f"{work}/final"
-    if not path_exists(spark, final):
+    if not is_written(spark, final):
         W.materialize(spark.read.parquet(state_path)).write.mode("overwrite").partitionBy("index_name").parquet(final)
-    return spark.read.parquet(final).select(*DOC_COLUMNS)
+    return spark.read.schema(tables.DOC_SCHEMA_DDL).parquet(final).select(*DOC_COLUMNS)

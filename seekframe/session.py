@@ -44,3 +44,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table's write to ``path`` was completed, not only begun."""
+    return path_exists(spark, f"{path}/_SUCCESS")

@@ -15,8 +15,8 @@ it.
   ordered replay. :func:`compact` folds the deltas into a new base.
 * :func:`start_quarantine` appends failing lines, skipping lines already in
   the quarantine from earlier micro-batches.
-* :func:`start_hourly_counts` counts lines per hour of issue with Spark's
-  stateful aggregation after a watermarked de-duplication on arrival time.
+* :func:`start_hourly_counts` counts lines per hour of issue, and counts an
+  hour anew whenever late lines touch it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seekframe.operators import writelog as W
-from seekframe.session import path_exists
+from seekframe.session import is_written, path_exists
 from seekframe.sources.tables import WRITE_LOG_SCHEMA_DDL
 
 
@@ -59,8 +59,8 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 def init_base(docs: DataFrame, work_dir: str) -> None:
     """Write the start state once (it is kept across restarts)."""
     base = f"{work_dir}/base"
-    if not path_exists(docs.sparkSession, base):
-        W.merge_events(W.document_events(docs)).write.mode("errorifexists").parquet(base)
+    if not is_written(docs.sparkSession, base):
+        W.merge_events(W.document_events(docs)).write.mode("overwrite").parquet(base)
 
 
 def start_apply(spark: SparkSession, docs: DataFrame, log_path: str, work_dir: str,
@@ -102,6 +102,9 @@ def compact(spark: SparkSession, work_dir: str, version: int) -> str:
 # Quarantine
 
 
+QUARANTINE_DDL = "batch_id bigint, seq int, action string, doc_id bigint, reason string, mb bigint"
+
+
 def start_quarantine(spark: SparkSession, log_path: str, work_dir: str, available_now: bool = True,
                      files_per_trigger: int | None = None) -> StreamingQuery:
     """Divert failing lines to ``work_dir/quarantine``, each distinct line once."""
@@ -110,7 +113,7 @@ def start_quarantine(spark: SparkSession, log_path: str, work_dir: str, availabl
     def divert(batch: DataFrame, batch_id: int) -> None:
         failing = W.failing_lines(batch)
         if path_exists(spark, qdir):
-            seen = spark.read.parquet(qdir).filter(F.col("mb") != batch_id).select(*W.LINE_KEY)
+            seen = spark.read.schema(QUARANTINE_DDL).parquet(qdir).filter(F.col("mb") != batch_id).select(*W.LINE_KEY)
             failing = failing.join(seen, W.LINE_KEY, "left_anti")
         failing.write.mode("overwrite").parquet(f"{qdir}/mb={batch_id}")
 
@@ -119,45 +122,43 @@ def start_quarantine(spark: SparkSession, log_path: str, work_dir: str, availabl
 
 
 def quarantined(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/quarantine").select("batch_id", "seq", "action", "doc_id", "reason")
+    return spark.read.schema(QUARANTINE_DDL).parquet(f"{work_dir}/quarantine").select("batch_id", "seq", "action", "doc_id", "reason")
 
 
 # ---------------------------------------------------------------------------
 # Hourly counts
 
 
-def hourly_counts(stream: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Distinct lines per (hour of issue, index, action), as a streaming aggregate.
-
-    Copies are exact, so they carry their original's arrival time: a
-    watermark on ``received_at`` bounds the de-duplication state, and a copy
-    that arrives after the watermark passed is dropped, which is also right.
-    The windows are keyed by issue time and must accept lines however late,
-    so they have no watermark; their state is one row per (hour, index,
-    action), which grows with the time span covered, not with the volume.
-    """
-    lines = stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(W.LINE_KEY)
-    return lines.groupBy(
-        F.window("issued_at", "1 hour").start.alias("window_start"), "index_name", "action"
-    ).agg(F.count(F.lit(1)).alias("n_lines"))
+COUNTS_DDL = "window_start timestamp, index_name string, action string, n_lines bigint, mb bigint"
+SEEN_DDL = "batch_id bigint, seq int, index_name string, action string, window_start timestamp, day date, mb bigint"
 
 
 def start_hourly_counts(spark: SparkSession, log_path: str, work_dir: str, available_now: bool = True,
                         files_per_trigger: int | None = None) -> StreamingQuery:
-    """Write each micro-batch's updated counts under ``work_dir/counts``."""
-    out = f"{work_dir}/counts"
+    """Count distinct lines per hour of issue, index and action under ``work_dir/counts``.
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/mb={batch_id}")
+    Each micro-batch saves the keys of its lines by day of issue, then counts
+    anew the hours that it touched, from the keys of all micro-batches. A line
+    therefore counts once, however late it or a copy of it arrives.
+    """
+    seen, out = f"{work_dir}/seen", f"{work_dir}/counts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", F.col("issued_at"))
+        lines = batch.select(*W.LINE_KEY, "index_name", "action", hour.alias("window_start"), F.to_date(hour).alias("day"))
+        lines.dropDuplicates(W.LINE_KEY).write.mode("overwrite").partitionBy("day").parquet(f"{seen}/mb={batch_id}")
+        known = batch.sparkSession.read.schema(SEEN_DDL).parquet(seen)
+        touched = known.where(F.col("mb") == batch_id).select("window_start").distinct()
+        days = [r["day"] for r in known.where(F.col("mb") == batch_id).select("day").distinct().collect()]
+        lines = known.where(F.col("day").isin(days) & (F.col("mb") <= batch_id)).join(touched, "window_start", "left_semi")
+        counts = lines.dropDuplicates(W.LINE_KEY).groupBy("window_start", "index_name", "action")
+        counts.agg(F.count(F.lit(1)).alias("n_lines")).write.mode("overwrite").parquet(f"{out}/mb={batch_id}")
 
-    counts = hourly_counts(read_log_stream(spark, log_path, files_per_trigger))
-    w = _writer(counts, f"{work_dir}/checkpoint", available_now).outputMode("update")
-    return w.foreachBatch(save).start()
+    stream = read_log_stream(spark, log_path, files_per_trigger)
+    return _writer(stream, f"{work_dir}/checkpoint", available_now).foreachBatch(count).start()
 
 
 def latest_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Each group's latest count (the update from the highest micro-batch)."""
-    rows = spark.read.parquet(f"{work_dir}/counts")
-    return rows.groupBy("window_start", "index_name", "action").agg(
-        F.max_by("n_lines", "mb").alias("n_lines")
-    )
+    """Each group's latest count (from the last micro-batch that touched its hour)."""
+    rows = spark.read.schema(COUNTS_DDL).parquet(f"{work_dir}/counts")
+    return rows.groupBy("window_start", "index_name", "action").agg(F.max_by("n_lines", "mb").alias("n_lines"))

@@ -250,3 +250,40 @@ def test_hourly_counts_count_distinct_lines(spark, frames):
     counts = S.latest_counts(spark, work)
     total = counts.agg(F.sum("n_lines")).first()[0]
     assert total == len({(r[0], r[1]) for r in LOG})
+
+
+def test_late_files_count_in_full(spark):
+    """Three files; the last one holds the oldest line and a copy of the first."""
+    log_dir, work = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="counts-")
+    newest = line(3, 0, 20, "delete", "wiki", "page", 1, None)
+    parts = [[newest], [line(2, 0, 10, "delete", "wiki", "page", 1, None)], [line(1, 0, 1, "delete", "wiki", "page", 1, None), newest]]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, WRITE_LOG_SCHEMA_DDL).coalesce(1).write.parquet(f"{log_dir}/part{i}")
+    S.start_hourly_counts(spark, f"{log_dir}/*", work, files_per_trigger=1).awaitTermination()
+    assert S.latest_counts(spark, work).agg(F.sum("n_lines")).first()[0] == 3
+
+
+def test_sources_are_valid_exactly_when_they_can_be_read(spark):
+    """Sources made up for the test: only the first two are one JSON object each."""
+    sources = ['{"title":"a","title":"b"}', ' {"title":"c"} ', "{'title':'a'}", '{"title":"a"} junk', '{"title":"a"},{"title":"b"}', '["a"]', "7", "", None]
+    frame = spark.createDataFrame([(i, s) for i, s in enumerate(sources)], "n int, source string")
+    valid = {r["n"] for r in frame.where(W.source_is_object(F.col("source"))).collect()}
+    assert valid == {0, 1}
+    rows = [(1, i, None, None, "index", "wiki", "page", i, s) for i, s in enumerate(sources)]
+    events = W.line_events(spark.createDataFrame(rows, WRITE_LOG_SCHEMA_DDL))
+    assert {r["doc_id"]: r["title"]["val"] for r in events.collect()} == {0: "b", 1: "c"}
+
+
+def test_an_unfinished_base_is_written_again(spark, frames):
+    docs, ops = frames
+    log_dir, work = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="apply-")
+    ops.coalesce(1).write.parquet(f"{log_dir}/p")
+    os.makedirs(f"{work}/base/_temporary")  # what a crash during the first write leaves
+    S.start_apply(spark, docs, f"{log_dir}/*", work).awaitTermination()
+    assert as_set(S.current_collection(spark, work)) == brute_force(SNAPSHOT, LOG)
+
+
+def test_writes_count_even_if_their_source_is_cut_off(spark):
+    rows = [(1, 0, None, None, "index", "wiki", "page", 5, '{"title": "cut'), (1, 1, None, None, "update", "wiki", "page", 5, '{"views": 1}')]
+    counts = W.write_counts(spark.createDataFrame(rows, WRITE_LOG_SCHEMA_DDL)).collect()
+    assert [(r["doc_id"], r["n_writes"], r["n_updates"]) for r in counts] == [(5, 2, 1)]
