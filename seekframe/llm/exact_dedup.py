@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.rows import SPACES, keyed, likely_rows, saved, select_rows, table, work_folder
+from seekframe.llm.rows import SPACES, keyed, likely_rows, on_files, saved, select_rows, table, work_folder
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -105,6 +105,7 @@ def copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
 
 def deduplicate(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents without their exact copies; columns as given."""
+    docs = on_files(docs)
     dropped = copies(docs, text_col, id_col).where("first.key != key").select("key")
     return select_rows(keyed(docs), saved(dropped, "dropped"), keep=False).select("row.*")
 

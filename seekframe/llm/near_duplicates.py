@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seekframe.llm.graph import components
 from seekframe.llm.hashing import MinHash, mixed, shingles
-from seekframe.llm.rows import keyed, likely_rows, map_batches, saved, select_rows, table
+from seekframe.llm.rows import keyed, likely_rows, map_batches, on_files, saved, select_rows, table
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, LABEL = 32, 8
@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
     """The documents with one of each class of near duplicates; columns as given."""
+    docs = on_files(docs)
     dropped = near_duplicates(docs, text_col, id_col, **options).where("first.key != key").select("key")
     return select_rows(keyed(docs), saved(dropped, "dropped"), keep=False).select("row.*")
 

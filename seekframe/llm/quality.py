@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.rows import keyed, map_batches, saved, select_rows, table
+from seekframe.llm.rows import keyed, map_batches, on_files, saved, select_rows, table
 
 ORDER, SYMBOLS = 4, 40
 #: Share of trusted texts within the quantile of their language, and the room beyond it.
@@ -147,6 +147,7 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
     """The documents that the classifier does not reject; columns as given."""
+    docs = on_files(docs)
     rejected = classify(docs, trusted, **options).where("not good").select("key")
     return select_rows(keyed(docs), saved(rejected, "rejected"), keep=False).select("row.*")
 

@@ -57,21 +57,27 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def on_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if its rows come from files, else a saved copy, so that :func:`keyed` gives the same keys each time."""
+    try:
+        docs.metadataColumn("_metadata")
+        return docs
+    except AnalysisException:
+        return saved(docs, "rows")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` as two columns: ``key``, the place of the row in its file, and ``row``, its columns.
 
     The key tells apart rows whose ids are null or repeated, and it is the
-    same in every pass. Rows that do not come from Parquet files are saved first.
+    same in every pass. Save a table first if its rows were multiplied after they were read.
     """
-    columns = [docs[f"`{c}`"] for c in docs.columns]
-    try:
-        place = docs.metadataColumn("_metadata")
-        return docs.select(
-            F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")).alias("key"),
-            F.struct(*columns).alias("row"),
-        )
-    except AnalysisException:
-        return keyed(saved(docs, "rows"))
+    docs = on_files(docs)
+    place = docs.metadataColumn("_metadata")
+    return docs.select(
+        F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row")).alias("key"),
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+    )
 
 
 def marked_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
