@@ -109,3 +109,15 @@ def test_deleted_plus_kept_rows_are_the_snapshot(spark, odd):
     deleted = docs.join(ops.select("index_name", "doc_type", "doc_id").distinct(),
                         ["index_name", "doc_type", "doc_id"], "left_semi").count()
     assert kept + deleted == docs.count()
+
+
+def test_collection_names_stay_exact(spark):
+    db = K.fresh_catalog(spark)
+    frame = spark.createDataFrame([(1, "x")], "doc_id bigint, title string")
+    for name in ("Docs", "docs", "logs-2024", "a.b", "0042"):
+        assert not K.collection_exists(spark, db, name)
+        assert K.create_collection(spark, db, name, frame) == (True, 1)
+        assert K.create_collection(spark, db, name, frame) == (False, 1)
+        assert K.collection_exists(spark, db, name)
+    assert K.drop_collection(spark, db, "Docs") and K.collection_exists(spark, db, "docs")
+    assert not K.drop_collection(spark, db, "Docs")
