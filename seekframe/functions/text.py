@@ -9,14 +9,14 @@ Spark ``Column`` expressions, so the work stays inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters or digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
-# Runs of a text that are not part of any token (kept by highlighting).
-NON_TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 _TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
@@ -37,12 +37,6 @@ def tokens(c) -> Column:
     )
 
 
-def keyword_token(c) -> Column:
-    """The single token of a keyword value: the whole value, lower-cased."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(c)
-
-
 def term_frequency(toks: Column, token: str) -> Column:
     """Number of times ``token`` occurs in a token array, without exploding it."""
     return F.size(toks) - F.size(F.array_remove(toks, F.lit(token)))
@@ -93,8 +87,8 @@ def whole_match_regex(pattern: str) -> str:
     return r"\A(?:" + pattern + r")\z"
 
 
-def highlight(c, words: list[str], pre_tag: str = "<b>", post_tag: str = "</b>") -> Column:
-    """Return the text with every token whose lower-case form is in ``words`` tagged.
+def highlight(c, words: list[str] | Callable[[Column], Column], pre_tag: str = "<b>", post_tag: str = "</b>") -> Column:
+    """Return the text with every token whose lower-case form is in ``words``, or passes that test, tagged.
 
     The text is cut into alternating non-token and token runs; matched token
     runs are wrapped in the tags with their original case, and everything
@@ -102,12 +96,12 @@ def highlight(c, words: list[str], pre_tag: str = "<b>", post_tag: str = "</b>")
     the text. A null text stays null.
     """
     c = F.col(c) if isinstance(c, str) else c
-    wanted = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
+    wanted = words if callable(words) else lambda token: token.isin(list(words))
     pieces = F.regexp_extract_all(c, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
     tagged = F.transform(
         pieces,
         lambda p: F.when(
-            F.array_contains(wanted, F.lower(p)),
+            wanted(F.lower(p)),
             F.concat(F.lit(pre_tag), p, F.lit(post_tag)),
         ).otherwise(p),
     )

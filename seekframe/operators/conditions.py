@@ -10,21 +10,24 @@ Matching rules by field kind:
 
 * text fields are compared token by token (see :mod:`seekframe.functions.text`);
 * keyword strings have one token, the whole value lower-cased (not trimmed);
-* string arrays hold when any element holds;
-* other types compare the typed value (query values are cast to the column's type).
+* arrays hold when any element holds;
+* other types compare the typed value (query values are cast to the column's type,
+  and a value that is none of that type is refused when the request is planned).
 
-Every value except a regular expression is lower-cased before matching.
+Strings are compared in lower case on both sides, except by regular expressions
+and by case-sensitive conditions.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StringType, TimestampType
 
 from seekframe.functions import text as T
 from seekframe.sources.collections import Collection
@@ -53,12 +56,15 @@ class Condition:
 
     ``query_type`` defaults to ``term``. A condition without a value takes the
     request's shared value. For ``multi_match`` the field names are
-    comma-separated; for ``range`` the value is ``"lo#hi"``.
+    comma-separated; for ``range`` the value is ``"lo#hi"``. With
+    ``case_sensitive`` keywords are compared as they are written; text fields are
+    tokens in lower case and refuse it.
     """
 
     field: str | None
     value: Any = None
     query_type: str = "term"
+    case_sensitive: bool = False
 
     def __post_init__(self):
         qt = self.query_type if self.query_type is not None else "term"
@@ -112,7 +118,8 @@ class BoolQuery:
     """Three condition lists. must: all hold. must_not: none holds.
 
     should: at least one holds when there is no must; beside a must it only
-    adds score. With only must_not, every other document is a hit.
+    adds score. With only must_not, every other document is a hit. The lists
+    hold conditions or further ``BoolQuery`` values.
     """
 
     must: tuple = ()
@@ -123,7 +130,8 @@ class BoolQuery:
         return list(self.must) + list(self.should) + list(self.must_not)
 
     def has_match_all(self) -> bool:
-        return any(c.query_type == "match_all" for c in self.all_conditions())
+        """Whether match_all is one of the query's own conditions; a nested one only holds for its part."""
+        return any(isinstance(c, Condition) and c.query_type == "match_all" for c in self.all_conditions())
 
 
 # ---------------------------------------------------------------------------
@@ -164,16 +172,16 @@ def _fold(value) -> str:
     return str(value).lower()
 
 
-def _typed_literal(coll: Collection, name: str, raw: str) -> Column:
-    """A query value cast to a column's type; dates and times are read in UTC."""
-    dtype = coll.data_type(name)
+def _typed_literal(coll: Collection, dtype: DataType, raw: str) -> Column:
+    """A query value cast to a column's type; times are read in UTC. A value that does not fit is refused."""
     if isinstance(dtype, StringType):
         return F.lit(raw)
-    if isinstance(dtype, (TimestampType,)):
+    kind = dtype.simpleString()
+    if coll.df.sparkSession.sql(f"SELECT try_cast(:raw AS {kind}) IS NULL AS bad", {"raw": raw}).first()["bad"]:
+        raise RequestError(f"{raw!r} is no value of type {kind}")
+    if isinstance(dtype, TimestampType):
         ntz = F.lit(raw).cast("timestamp_ntz")
         return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
-    if isinstance(dtype, (TimestampNTZType, DateType)):
-        return F.lit(raw).cast(dtype)
     return F.lit(raw).cast(dtype)
 
 
@@ -188,6 +196,8 @@ def parse_range(value) -> tuple[str | None, str | None]:
     return (lo if lo != "" else None, hi if hi != "" else None)
 
 
+#: Search-box syntax that is not supported: groups, ranges, fuzziness, boosts, escapes, operators, open quotes.
+_QS_REFUSED = re.compile(r'[~^()\[\]{}<>\\":]|^(?:&&|\|\||!|/)')
 _QS_ITEM = re.compile(r'([+-]?)(?:([^\s:"]+):)?("[^"]*"|\S+)')
 
 
@@ -195,17 +205,25 @@ def parse_query_string(text: str):
     """Split a search-box string into (sign, field or None, item) triples.
 
     An item is a word, a wildcard word or a ``"quoted phrase"``; ``+`` marks
-    it required, ``-`` excluded. AND, OR and NOT are ordinary words.
+    it required, ``-`` excluded. AND, OR and NOT are ordinary words. Any
+    other syntax is refused.
     """
     items = []
     for m in _QS_ITEM.finditer(text or ""):
         sign, fld, item = m.group(1), m.group(2), m.group(3)
         if item in ("+", "-"):
             continue
+        if not (len(item) >= 2 and item[0] == item[-1] == '"') and _QS_REFUSED.search(item):
+            raise RequestError(f"unsupported query string syntax in {item!r}")
         items.append((sign, fld, item))
     return items
 
 
+def field_names(names: str) -> list[str]:
+    """The fields of a multi_match condition."""
+    return [n.strip() for n in str(names).split(",") if n.strip()]
+
+
 def query_string_to_bool(default_field: str, text: str) -> BoolQuery:
     must, should, must_not = [], [], []
     for sign, fld, item in parse_query_string(text):
@@ -261,40 +279,59 @@ class Compiler:
         return bm25_phrase_score(self._tokens(name), toks, self.stats, name)
 
     def _each_value(self, name: str, test) -> Column:
-        """Apply ``test`` to a keyword value, or to any element of a string array."""
-        if self.coll.is_string_array(name):
+        """Apply ``test`` to a value, or to any element of an array."""
+        if isinstance(self.coll.data_type(name), ArrayType):
             return F.exists(_col(name), test)
         return test(_col(name))
 
+    def _value_type(self, name: str) -> DataType:
+        """The type of a column's values: of its elements if it is an array."""
+        dtype = self.coll.data_type(name)
+        return dtype.elementType if isinstance(dtype, ArrayType) else dtype
+
+    def _folding(self, name: str, cased: bool) -> tuple[Callable[[Any], str], Callable[[Column], Column]]:
+        """How to bring query values and column values to the form in which they are compared."""
+        if cased or not isinstance(self._value_type(name), StringType):
+            return str, lambda c: c
+        return _fold, F.lower
+
     # -- conditions --------------------------------------------------------
-    def compile(self, cond: Condition) -> Compiled:
+    def compile(self, cond: Condition | BoolQuery) -> Compiled:
+        if isinstance(cond, BoolQuery):
+            return Compiled(*compile_bool(self, cond))
         qt = cond.query_type
         if qt == "match_all":
             return Compiled(F.lit(True), None)
         if cond.value is None:
             raise RequestError(f"{qt} condition on {cond.field!r} has no value")
-        return getattr(self, "_" + qt)(cond.field, cond.value)
-
-    def _term(self, name, value) -> Compiled:
-        v = _fold(value)
+        if not cond.case_sensitive:
+            return getattr(self, "_" + qt)(cond.field, cond.value)
+        if qt in ("multi_match", "query_string") or self.coll.is_text(cond.field):
+            raise RequestError(f"{qt} on {cond.field!r} cannot be case-sensitive: text is compared in lower case")
+        if qt == "regexp":  # compares the values as they are in any case
+            return self._regexp(cond.field, cond.value)
+        return getattr(self, "_" + qt)(cond.field, cond.value, cased=True)
+
+    def _term(self, name, value, cased=False) -> Compiled:
         if self.coll.is_text(name):
+            v = _fold(value)
             return Compiled(F.array_contains(self._tokens(name), F.lit(v)), self._bm25_terms(name, [v]))
-        if self.coll.is_string(name) or self.coll.is_string_array(name):
-            return Compiled(self._each_value(name, lambda c: F.lower(c) == F.lit(v)))
-        return Compiled(_col(name) == _typed_literal(self.coll, name, str(value)))
+        of_query, of_column = self._folding(name, cased)
+        wanted = _typed_literal(self.coll, self._value_type(name), of_query(value))
+        return Compiled(self._each_value(name, lambda c: of_column(c) == wanted))
 
-    def _match(self, name, value) -> Compiled:
+    def _match(self, name, value, cased=False) -> Compiled:
         if not self.coll.is_text(name):
-            return self._term(name, value)
+            return self._term(name, value, cased)
         qtoks = T.query_tokens(value)
         if not qtoks:
             return Compiled(F.lit(False))
         wanted = F.array(*[F.lit(t) for t in dict.fromkeys(qtoks)])
         return Compiled(F.arrays_overlap(self._tokens(name), wanted), self._bm25_terms(name, qtoks))
 
-    def _match_phrase(self, name, value) -> Compiled:
+    def _match_phrase(self, name, value, cased=False) -> Compiled:
         if not self.coll.is_text(name):
-            return self._term(name, value)
+            return self._term(name, value, cased)
         qtoks = T.query_tokens(value)
         if not qtoks:
             return Compiled(F.lit(False))
@@ -303,7 +340,7 @@ class Compiler:
         return Compiled(pred, self._bm25_phrase(name, qtoks))
 
     def _multi_match(self, names, value) -> Compiled:
-        fields = [n.strip() for n in str(names).split(",") if n.strip()]
+        fields = field_names(names)
         if not fields:
             raise RequestError("multi_match needs at least one field")
         parts = [self._match(f, value) for f in fields]
@@ -319,23 +356,23 @@ class Compiler:
         return Compiled(pred, F.greatest(*scores) if len(scores) > 1 else scores[0])
 
     def _query_string(self, name, value) -> Compiled:
-        bq = query_string_to_bool(name, str(value).lower())
+        bq = query_string_to_bool(name, str(value))
         if not bq.all_conditions():
             return Compiled(F.lit(False))
         pred, score = compile_bool(self, bq)
         return Compiled(pred, score if self.stats is not None else None)
 
-    def _prefix(self, name, value) -> Compiled:
-        v = _fold(value)
+    def _prefix(self, name, value, cased=False) -> Compiled:
         if self.coll.is_text(name):
-            return Compiled(F.exists(self._tokens(name), lambda t: t.startswith(F.lit(v))))
-        return Compiled(self._each_value(name, lambda c: F.lower(c).startswith(F.lit(v))))
+            return Compiled(F.exists(self._tokens(name), lambda t: t.startswith(F.lit(_fold(value)))))
+        of_query, of_column = self._folding(name, cased)
+        return Compiled(self._each_value(name, lambda c: of_column(c).startswith(F.lit(of_query(value)))))
 
-    def _wildcard(self, name, value) -> Compiled:
-        pattern = T.wildcard_to_like(_fold(value))
+    def _wildcard(self, name, value, cased=False) -> Compiled:
         if self.coll.is_text(name):
-            return Compiled(F.exists(self._tokens(name), lambda t: t.like(pattern)))
-        return Compiled(self._each_value(name, lambda c: F.lower(c).like(pattern)))
+            return Compiled(F.exists(self._tokens(name), lambda t: t.like(T.wildcard_to_like(_fold(value)))))
+        of_query, of_column = self._folding(name, cased)
+        return Compiled(self._each_value(name, lambda c: of_column(c).like(T.wildcard_to_like(of_query(value)))))
 
     def _regexp(self, name, value) -> Compiled:
         pattern = T.whole_match_regex(str(value))
@@ -343,18 +380,20 @@ class Compiler:
             return Compiled(F.exists(self._tokens(name), lambda t: t.rlike(pattern)))
         return Compiled(self._each_value(name, lambda c: c.rlike(pattern)))
 
-    def _range(self, name, value) -> Compiled:
-        lo, hi = parse_range(value)
-        c = _col(name)
-        string_col = self.coll.is_string(name)
-        pred = F.lit(True)
-        if lo is not None:
-            lo = lo.lower() if string_col else lo
-            pred = pred & (c > _typed_literal(self.coll, name, lo))
-        if hi is not None:
-            hi = hi.lower() if string_col else hi
-            pred = pred & (c < _typed_literal(self.coll, name, hi))
-        return Compiled(pred & c.isNotNull())
+    def _range(self, name, value, cased=False) -> Compiled:
+        of_query, of_column = self._folding(name, cased)
+        lo, hi = (None if bound is None else _typed_literal(self.coll, self._value_type(name), of_query(bound))
+                  for bound in parse_range(value))
+
+        def inside(c: Column) -> Column:
+            held = c.isNotNull()
+            if lo is not None:
+                held = held & (of_column(c) > lo)
+            if hi is not None:
+                held = held & (of_column(c) < hi)
+            return held
+
+        return Compiled(self._each_value(name, inside))
 
 
 def _holds(p: Column) -> Column:
@@ -400,6 +439,9 @@ def fill_shared_value(query: BoolQuery, value) -> BoolQuery:
     def fill(conds):
         out = []
         for c in conds:
+            if isinstance(c, BoolQuery):
+                out.append(fill_shared_value(c, value))
+                continue
             if c.value is None and c.query_type != "match_all":
                 if value is None:
                     raise RequestError(f"{c.query_type} condition on {c.field!r} has no value")
@@ -414,3 +456,36 @@ def filter_predicate(coll: Collection, query: BoolQuery) -> Column:
     """Predicate of a query with no scoring; match_all is honoured as a condition."""
     pred, _ = compile_bool(Compiler(coll), query)
     return pred
+
+
+def matched_tokens(query: BoolQuery, name: str) -> Callable[[Column], Column]:
+    """A test for the tokens of text field ``name`` that the query's must and should conditions look for."""
+    words: set[str] = set()
+    tests: list[Callable[[Column], Column]] = []
+    for c in (*query.must, *query.should):
+        if isinstance(c, BoolQuery):
+            tests.append(matched_tokens(c, name))
+        elif c.query_type == "query_string":
+            tests.append(matched_tokens(query_string_to_bool(c.field, str(c.value)), name))
+        elif c.query_type == "multi_match":
+            words.update(T.query_tokens(c.value) if name in field_names(c.field) else ())
+        elif c.field != name:
+            continue
+        elif c.query_type == "term":
+            words.add(_fold(c.value))
+        elif c.query_type in ("match", "match_phrase"):
+            words.update(T.query_tokens(c.value))
+        elif c.query_type == "prefix":
+            tests.append(lambda t, start=_fold(c.value): t.startswith(F.lit(start)))
+        elif c.query_type == "wildcard":
+            tests.append(lambda t, like=T.wildcard_to_like(_fold(c.value)): t.like(like))
+        elif c.query_type == "regexp":
+            tests.append(lambda t, pattern=T.whole_match_regex(str(c.value)): t.rlike(pattern))
+
+    def test(token: Column) -> Column:
+        found = token.isin(sorted(words)) if words else F.lit(False)
+        for t in tests:
+            found = found | t(token)
+        return found
+
+    return test

@@ -1,4 +1,4 @@
-"""Shaping hits: typed records, JSON documents and highlighted fields."""
+"""Shaping hits: typed records and JSON documents."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from seekframe.functions import text as T
-
 # Whole doubles inside the range of bigint are exact there.
 _LONG_LIMIT = float(2**63)
 
@@ -54,9 +52,3 @@ def whole_number_json(c: Column) -> Column:
 def json_document(fields: dict[str, Column]) -> Column:
     """Render named columns as one JSON object string."""
     return F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]), JSON_OPTIONS)
-
-
-def highlight_field(df: DataFrame, field: str, words: list[str], pre_tag: str, post_tag: str,
-                    alias: str | None = None) -> DataFrame:
-    """Replace (or add as ``alias``) a field with its text, matched words tagged."""
-    return df.withColumn(alias or field, T.highlight(F.col(field), words, pre_tag, post_tag))

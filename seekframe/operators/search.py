@@ -76,9 +76,15 @@ class Page:
 
 @dataclass(frozen=True)
 class Highlight:
+    """Wrap the words of text field ``field`` that the search looks for in tags.
+
+    The tagged text takes the field's place, or goes to a new column ``into``.
+    """
+
     field: str
     pre_tag: str = DEFAULT_PRE_TAG
     post_tag: str = DEFAULT_POST_TAG
+    into: str | None = None
 
 
 @dataclass(frozen=True)
@@ -111,15 +117,31 @@ class SearchResult:
     paged: bool
     page: Page | None
     known_total: int | None = None
+    highlight: Highlight | None = None
+    query: C.BoolQuery | None = None
+
+    def highlighted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this search with the request's highlighting, if it asks for any.
+
+        A caller-written predicate names no words, so its texts stay as they are.
+        """
+        h = self.highlight
+        if h is None:
+            return rows
+        tagged = T.highlight(F.col(h.field), C.matched_tokens(self.query or C.BoolQuery(), h.field), h.pre_tag, h.post_tag)
+        outer, _, inner = h.field.partition(".")
+        if h.into is None and inner:
+            return rows.withColumn(outer, F.col(outer).withField(inner, tagged))
+        return rows.withColumn(h.into or h.field, tagged)
 
     def page_rows(self) -> DataFrame:
-        """The requested page, with ``rank`` = 1-based place in the full order."""
+        """The requested page, highlighted, with ``rank`` = 1-based place in the full order."""
         top = self.hits.orderBy(*self.order)
         if self.offset:
             top = top.offset(self.offset)
         top = top.limit(self.size)
         w = Window.orderBy(*self.order)
-        return top.withColumn("rank", (F.row_number().over(w) + F.lit(self.offset)).cast("int"))
+        return self.highlighted(top.withColumn("rank", (F.row_number().over(w) + F.lit(self.offset)).cast("int")))
 
     def total(self) -> int:
         """Number of hits before paging (a distributed count, or the one taken
@@ -151,7 +173,7 @@ def sort_columns(coll: Collection, orders) -> list[Column]:
         if key.name is None:
             continue
         c = F.col(key.name)
-        if coll.is_string_array(key.name) or _is_array(coll, key.name):
+        if _is_array(coll, key.name):
             c = F.array_max(c) if key.descending else F.array_min(c)
         out.append(c.desc_nulls_last() if key.descending else c.asc_nulls_last())
     return out + [F.col(k).asc_nulls_last() for k in _key_order(coll)]
@@ -181,6 +203,9 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
     """Plan one search. ``ranked`` forces (or skips) BM25 scores; by default
     scores are computed only when the request has no sort key."""
     coll = targets(coll, req)
+    if req.highlight is not None and not coll.is_text(req.highlight.field):
+        raise C.RequestError(f"{req.highlight.field!r} is no text field, so it has no words to highlight")
+    query = None
     named_orders = [o for o in req.orders if o.name is not None]
     if ranked is None:
         ranked = not named_orders
@@ -230,14 +255,8 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
         offset, size = page.offset(), page.size()
     else:
         offset, size = 0, DEFAULT_RESULT_SIZE
-    return SearchResult(hits, order, offset, size, page is not None, page, known_total)
-
-
-def sorted_page(coll: Collection, orders, page: Page | None) -> DataFrame:
-    """All documents of a collection ordered by ``orders``, one page of them."""
-    res = search(coll, SearchRequest(query=C.BoolQuery(must=(C.match_all(),)), orders=tuple(orders), page=page),
-                 ranked=False)
-    return res.page_rows()
+    return SearchResult(hits, order, offset, size, page is not None, page, known_total,
+                        req.highlight, query)
 
 
 def multi_search(coll: Collection, requests: list[SearchRequest]) -> DataFrame:

@@ -486,13 +486,11 @@ FROM r
 def highlight(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles matching 'track loost' with the matched words wrapped in <em> tags."""
     coll = doc_collection(spark, base_dir)
-    hl = Highlight("title", "<em>", "</em>")
-    pred = C.filter_predicate(coll, C.BoolQuery(must=(C.match("title", "track loost"),)))
-    words = T.query_tokens("track loost")
-    hits = coll.df.filter(pred)
-    return results.highlight_field(hits, hl.field, words, hl.pre_tag, hl.post_tag, alias="title_hl").select(
-        "doc_id", "title_hl"
-    )
+    found = search(coll, SearchRequest(
+        query=C.BoolQuery(must=(C.match("title", "track loost"),)),
+        highlight=Highlight("title", "<em>", "</em>", into="title_hl"),
+    ), ranked=False)
+    return found.highlighted(found.hits).select("doc_id", "title_hl")
 
 
 def highlighted_result_page(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -501,11 +499,9 @@ def highlighted_result_page(spark: SparkSession, base_dir: str) -> DataFrame:
         query=C.BoolQuery(must=(C.term("title", "track"),)),
         orders=(SortKey("views", True),),
         page=Page(1, 20),
-        highlight=Highlight("title"),
+        highlight=Highlight("title", into="title_hl"),
     )
     page = search(doc_collection(spark, base_dir), req).page_rows()
-    hl = req.highlight
-    page = results.highlight_field(page, hl.field, ["track"], hl.pre_tag, hl.post_tag, alias="title_hl")
     return page.select("rank", "doc_id", "views", "title_hl")
 
 

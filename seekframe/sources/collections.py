@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import DataType
 
 from seekframe.sources.tables import DOC_KEY, DOC_TEXT_FIELDS
 
@@ -40,17 +40,6 @@ class Collection:
     def data_type(self, name: str) -> DataType:
         return self.df.select(F.col(name)).schema.fields[0].dataType
 
-    def is_string(self, name: str) -> bool:
-        return isinstance(self.data_type(name), StringType)
-
-    def is_string_array(self, name: str) -> bool:
-        t = self.data_type(name)
-        return isinstance(t, ArrayType) and isinstance(t.elementType, StringType)
-
-    def order_key(self) -> list[Column]:
-        """The key, used last in every sort so that pages are stable."""
-        return [F.col(k).asc_nulls_last() for k in reversed(self.key)]
-
 
 def scan_collections(coll: Collection, names: list[str] | None) -> Collection:
     """Keep the documents of the named collections; an empty list keeps all.

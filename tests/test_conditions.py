@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seekframe.functions import text as T
 from seekframe.operators import conditions as C
-from seekframe.operators.search import Page, SearchRequest, SortKey, search
+from seekframe.operators.search import Highlight, Page, SearchRequest, SortKey, search
 from seekframe.sources.collections import Collection
 
 # Made-up articles for the test, with a null status, views and tags, an empty
@@ -40,6 +40,11 @@ def ids(coll, query):
     (C.range_("views", "10#30"), [2, 3]),
     (C.range_("views", "#15"), [1]),
     (C.range_("views", "15#"), [2, 5]),
+    (C.range_("status", "KITE#Lot"), [1, 2]),
+    (C.Condition("status", "live", "term", case_sensitive=True), [2]),
+    (C.Condition("status", "L", "prefix", case_sensitive=True), [1]),
+    (C.Condition("status", "A#Z", "range", case_sensitive=True), [1]),
+    (C.BoolQuery(should=(C.term("views", 30), C.BoolQuery(must=(C.term("body", "fox"),), must_not=(C.term("tags", "wild"),)))), [3, 5]),
     (C.match("body", "dog fox"), [1, 2, 3]),
     (C.match("body", "DOG"), [2]),
     (C.match("body", "..."), []),
@@ -174,3 +179,41 @@ def test_union_of_stored_collections_tags_rows(spark):
     out = union_collections({"first": a, "second": b})
     rows = sorted((r["id"], r["index_name"], r["title"], r["views"]) for r in out.collect())
     assert rows == [(1, "first", "x", None), (2, "second", None, 5)]
+
+
+@pytest.fixture(scope="module")
+def scores(spark):
+    df = spark.createDataFrame([(1, "Red fox", [1, 9]), (2, "red", [4]), (3, None, None)], "id long, Title string, marks array<int>")
+    return Collection(df, key=("id",), text_fields=frozenset({"Title"}))
+
+
+@pytest.mark.parametrize("cond,expected", [
+    (C.term("marks", 4), [2]),
+    (C.range_("marks", "3#8"), [2]),  # one element must lie between both bounds
+    (C.query_string("marks", "Title:FOX"), [1]),
+])
+def test_arrays_of_numbers_and_field_names_in_capitals(scores, cond, expected):
+    assert ids(scores, C.BoolQuery(must=(cond,))) == expected
+
+
+@pytest.mark.parametrize("cond", [
+    C.term("id", "abc"), C.range_("marks", "low#3"), C.query_string("Title", "fox~2"), C.query_string("Title", "(red fox"),
+    C.query_string("Title", 'red "fox'), C.Condition("Title", "Red", "term", case_sensitive=True),
+])
+def test_bad_values_and_syntax_are_refused_when_planned(scores, cond):
+    with pytest.raises(C.RequestError):
+        C.filter_predicate(scores, C.BoolQuery(must=(cond,)))
+
+
+def test_search_highlights_what_its_conditions_match(articles):
+    request = SearchRequest(
+        query=C.BoolQuery(must=(C.match("body", "quick"),), should=(C.prefix("body", "fo"), C.term("title", "dog")),
+                          must_not=(C.term("body", "jumped"),)),
+        orders=(SortKey("id"),), highlight=Highlight("body"))
+    assert [(r["id"], r["body"]) for r in search(articles, request).page_rows().collect()] == [
+        (1, "The <b>quick</b> brown <b>fox</b> jumps"),
+        (2, "A brown, <b>quick</b> dog. <b>Quick</b>!"),
+        (4, 'Say "<b>quick</b> brown" twice'),
+    ]
+    with pytest.raises(C.RequestError):
+        search(articles, SearchRequest(query=request.query, highlight=Highlight("status")))
