@@ -1,16 +1,17 @@
 """Lookups by key: one id, many ids, and a whole log of lookups.
 
-A lookup is an equi-join of the requested (index, type, id) positions with
-the collection. The requests are exploded with their 0-based positions, so
-request order and repeated ids survive the join, and misses simply find no
-partner. Both sides are shuffled on the id (or the smaller one broadcast by
-AQE when its measured size allows), so a log with as many ids as the
-collection has documents still runs as one distributed join.
+Ids that a caller lists become a filter on the scan. A log of lookups is an
+equi-join of the requested (index, type, id) positions with the collection:
+the requests are exploded with their 0-based positions, so request order and
+repeated ids survive the join, and misses simply find no partner. Both sides
+are shuffled on the id (or the smaller one broadcast by AQE when its measured
+size allows), so a log with as many ids as the collection has documents still
+runs as one distributed join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,23 +27,19 @@ def get_by_id(docs: DataFrame, index_name: str, doc_type: str | None, doc_id: in
     return docs.filter(cond)
 
 
-def id_positions(spark: SparkSession, ids: list[int]) -> DataFrame:
-    """A small (position, doc_id) frame for an id list given by a caller."""
-    return spark.createDataFrame(
-        [(i, int(v) if v is not None else None) for i, v in enumerate(ids)],
-        "position int, doc_id bigint",
-    )
-
-
-def multi_get(docs: DataFrame, index_name: str, doc_type: str | None, positions: DataFrame) -> DataFrame:
-    """Documents for each requested position, in request order.
+def multi_get(docs: DataFrame, index_name: str, doc_type: str | None, ids: list[int | None]) -> DataFrame:
+    """Documents for each requested id, with its 0-based ``position`` in the request.
 
-    Misses give no row and a repeated id gives a row at each position.
+    Misses and null ids give no row and a repeated id gives a row at each
+    position. The ids are pushed to the scan as a filter, so nothing is joined.
     """
-    target = docs.filter(F.col("index_name") == F.lit(index_name))
+    wanted = sorted({int(i) for i in ids if i is not None})
+    target = docs.filter((F.col("index_name") == F.lit(index_name)) & F.col("doc_id").isin(wanted))
     if doc_type is not None:
         target = target.filter(F.col("doc_type") == F.lit(doc_type))
-    return positions.join(target, "doc_id", "inner")
+    asked = F.array(*[F.lit(i).cast("bigint") for i in ids]).cast("array<bigint>")
+    places = F.transform(asked, lambda i, at: F.when(i == F.col("doc_id"), at))
+    return target.select(F.explode(F.filter(places, lambda at: at.isNotNull())).alias("position"), *docs.columns)
 
 
 def explode_lookup_log(log: DataFrame) -> DataFrame:

@@ -606,8 +606,7 @@ MULTI_GET_IDS = [7000000000001, -5, 7000000000001, 7000009999999]
 def multi_get(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four ids from 'wiki' (any type) in request order, repeats kept, misses dropped."""
     docs = tables.documents(spark, base_dir)
-    pos = lookups.id_positions(spark, MULTI_GET_IDS)
-    return lookups.multi_get(docs, "wiki", None, pos).select("position", "doc_id", "doc_type", "title")
+    return lookups.multi_get(docs, "wiki", None, MULTI_GET_IDS).select("position", "doc_id", "doc_type", "title")
 
 
 # Positions of the requested ids found in wiki.

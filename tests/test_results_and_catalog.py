@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seekframe.operators import catalog as K
+from seekframe.operators.lookups import multi_get
 from seekframe.plans import catalog_jobs as CJ
 from seekframe.plans import search_jobs as S
 from seekframe.plans import writelog_jobs as WL
@@ -121,3 +122,14 @@ def test_collection_names_stay_exact(spark):
         assert K.collection_exists(spark, db, name)
     assert K.drop_collection(spark, db, "Docs") and K.collection_exists(spark, db, "docs")
     assert not K.drop_collection(spark, db, "Docs")
+
+
+def test_listed_ids_are_found_at_each_position(spark):
+    docs = spark.createDataFrame([(1, "wiki", "a"), (2, "wiki", "b"), (1, "forum", "a")], "doc_id long, index_name string, doc_type string")
+
+    def found(ids, doc_type=None):
+        return sorted((r["position"], r["doc_id"]) for r in multi_get(docs, "wiki", doc_type, ids).collect())
+
+    assert found([2, None, 1, 7, 2]) == [(0, 2), (2, 1), (4, 2)]
+    assert found([2, 1], "a") == [(1, 1)]
+    assert found([]) == []
