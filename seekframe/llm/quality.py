@@ -1,9 +1,13 @@
 """A quality classifier from an interpolated modified Kneser-Ney n-gram model.
 
 The model reads texts as characters, folded into a few dozen symbols, and is
-trained on all trusted texts: tasks count the n-grams of their share, and the
-counts are summed by n-gram across the cluster. Lower orders count distinct
-contexts. Every document then gets its bits per character. How far that lies from the
+trained on all trusted texts. Its n-gram counts are a sharded table that grows with
+them: an n-gram's shard follows from the symbols before its last, so that a shard
+holds all that longer and shorter contexts need. Documents ask in blocks. Each block
+sends its distinct n-grams to the shards, which join them with the counts and
+send back what they cost, and the block's documents add up the costs.
+
+Every document then gets its bits per character. How far that lies from the
 usual value of its language, in proportion to what chance allows a text of that
 length, is held against a high quantile of the distances of trusted texts. Text that is
 too surprising fails, and so does text that repeats itself. Half of the trusted
@@ -12,6 +16,7 @@ texts teach the model, and the other half, which it has not seen, set the limits
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +26,11 @@ from pyspark.sql import functions as F
 
 from seekframe.llm.rows import keyed, map_batches, on_files, saved, select_rows, table
 
-ORDER, SYMBOLS = 4, 40
+ORDER, SYMBOLS = 5, 40
+#: Shorter n-grams than this and of this length are few; their table goes to every task.
+SHORT = 3
+#: Characters whose n-grams are asked for together.
+BLOCK = 8_000_000
 #: Share of trusted texts within the quantile of their language, and the room beyond it.
 QUANTILE, MARGIN = 0.995, 1.25
 
@@ -42,66 +51,191 @@ def symbol_table() -> np.ndarray:
             return 36 + ord(c) % 4 if c.isupper() else 27 + ord(c) % 6
         return 35
 
-    return np.array([symbol(chr(i)) for i in range(1 << 16)], dtype=np.int64)
+    return np.array([symbol(chr(i)) for i in range(1 << 16)], dtype=np.uint8)
+
+
+def folded(texts: list[str | None], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, each after ``ORDER - 1`` spaces, and the texts' lengths."""
+    points = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), dtype="<u4") for t in texts]
+    start = np.zeros(ORDER - 1, dtype=np.uint8)
+    read = [part for p in points for part in (start, symbols[np.minimum(p, 0xFFFF)])]
+    return np.concatenate([*read, start[:0]]), np.array([p.size for p in points], dtype=np.int64)
 
 
-def grams(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each character, as one number; texts start after spaces."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    read = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64), symbols[np.minimum(points, 0xFFFF)]])
-    found = np.zeros(points.size, dtype=np.int64)
+def grams(read: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each character of the folded texts, as one number."""
+    size = max(0, read.size - ORDER + 1)
+    found = np.zeros(size, dtype=np.uint32)
     for i in range(ORDER):
-        found = found * SYMBOLS + read[i : i + points.size]
-    return found
+        found = found * np.uint32(SYMBOLS) + read[i : i + size]
+    return found[np.arange(lengths.sum()) + np.repeat((ORDER - 1) * np.arange(lengths.size), lengths)]
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over all rows (text)."""
+def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each block in turn, cut where they hold ``BLOCK`` characters."""
+    now, rows, size = None, [], 0
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if rows and (row.block != now or size >= BLOCK):
+                yield pd.DataFrame(rows)
+                rows, size = [], 0
+            now = row.block
+            rows.append(row)
+            size += len(row.text or "")
+    if rows:
+        yield pd.DataFrame(rows)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, counts = symbol_table(), np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-        for batch in batches:
-            found, n = np.unique(np.concatenate([grams(t, symbols) for t in batch["text"]]), return_counts=True)
-            counts[found] += n
-        found = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": found, "n": counts[found]})
 
-    return map_batches(texts.select("text"), count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def asked(texts: DataFrame, shards: int) -> DataFrame:
+    """(shard, block, grams, n) from (block, text): the block's distinct n-grams in order, and how often they occur."""
 
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbols = symbol_table()
+        for run in runs(batches):
+            found, n = np.unique(grams(*folded(list(run["text"]), symbols)), return_counts=True)
+            shard = found // SYMBOLS % SYMBOLS**SHORT % shards
+            order = np.argsort(shard, kind="stable")
+            there, first = np.unique(shard[order], return_index=True)
+            yield pd.DataFrame({
+                "shard": there, "block": run["block"].iloc[0],
+                "grams": [x.tobytes() for x in np.split(found[order], first[1:])][: there.size],
+                "n": [x.tobytes() for x in np.split(n[order], first[1:])][: there.size]})
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off a count of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+    return map_batches(texts.select("block", "text"), ask, "shard int, block bigint, grams binary, n binary")
 
 
-def bits(counts: np.ndarray) -> np.ndarray:
-    """-log2 of each n-gram's last symbol given those before it."""
-    levels = [counts.reshape((SYMBOLS,) * ORDER).astype(np.float64)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(levels):
-        taken = discounts(level)[np.minimum(level, 3).astype(int)]
-        total = level.sum(axis=-1, keepdims=True)
-        p = np.where(total > 0, (level - taken + taken.sum(axis=-1, keepdims=True) * p) / np.maximum(total, 1), p)
-    return -np.log2(np.maximum(p, 1e-12)).reshape(-1).astype(np.float32)
+def summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in order and the sums of their counts."""
+    found, at = np.unique(grams, return_inverse=True)
+    return found, np.bincount(at, n, found.size).astype(np.int64)
 
 
-def scored(texts: DataFrame, model: np.ndarray) -> DataFrame:
-    """(key, id, lang, n_chars, bits) from (key, id, lang, text); a text without characters has null bits."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)  # SYMBOLS ** ORDER numbers: 10 MB
+def levels(found: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """N-grams and counts for each length from ``SHORT`` to ``ORDER``; the shorter count what comes before them."""
+    result = [(found, n)]
+    for order in range(ORDER - 1, SHORT - 1, -1):
+        shorter = result[0][0] % np.uint32(SYMBOLS**order)
+        result.insert(0, summed(shorter, np.ones(shorter.size)))
+    return result
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, costs = symbol_table(), shared.value
-        for batch in batches:
-            found = [costs[grams(t, symbols)] for t in batch.pop("text")]
-            yield batch.assign(n_chars=[c.size for c in found],
-                               bits=[float(c.mean(dtype=np.float64)) if c.size else None for c in found])
 
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ("key", "id", "lang"))
-    return map_batches(texts.select("key", "id", "lang", "text"), score, f"{kinds}, n_chars bigint, bits double")
+def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(rows["grams"]), dtype=np.uint32), np.frombuffer(b"".join(rows["n"]), dtype=np.int64)
+
+
+def count_grams(texts: DataFrame, shards: int) -> DataFrame:
+    """(shard, grams, n): the n-grams of all rows (text) and their counts, one row for each shard."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        found, n = summed(*unpacked(rows))
+        return pd.DataFrame({"shard": rows["shard"][:1], "grams": [found.tobytes()], "n": [n.tobytes()]})
+
+    partial = asked(texts.select(F.lit(0).cast("bigint").alias("block"), "text"), shards)
+    return partial.groupBy("shard").applyInPandas(add, "shard int, grams binary, n binary")
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2, and 3 or more, if ``seen[k]`` n-grams have count k."""
+    n1, n2, n3, n4 = np.maximum(1, seen[1:5])
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+
+
+def short_model(counts: DataFrame) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The probabilities of all n-grams of length ``SHORT``, and the discounts of the longer ones."""
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(len(batch)):
+                short, *longer = levels(*unpacked(batch.iloc[i : i + 1]))
+                yield pd.DataFrame({"length": SHORT, "cell": short[0].astype(np.int64), "n": short[1]})
+                for length, (_, n) in enumerate(longer, SHORT + 1):
+                    yield pd.DataFrame({"length": length, "cell": range(5), "n": np.bincount(np.minimum(n, 5), minlength=6)[:5]})
+
+    # SYMBOLS ** SHORT rows at most, and five for each longer length.
+    found = map_batches(counts, reduce, "length int, cell bigint, n bigint").groupBy("length", "cell").agg(F.sum("n").alias("n")).toPandas()
+    seen = {length: np.zeros(5) for length in range(SHORT + 1, ORDER + 1)}
+    cells = np.zeros(SYMBOLS**SHORT)
+    for length, rows in found.groupby("length"):
+        (cells if length == SHORT else seen[length])[rows["cell"]] = rows["n"]
+    tables = [cells.reshape((SYMBOLS,) * SHORT)]
+    while tables[-1].ndim > 1:
+        tables.append((tables[-1] > 0).sum(axis=0).astype(np.float64))
+    p = np.full(SYMBOLS, 1 / SYMBOLS)
+    for n in reversed(tables):
+        taken = discounts(np.bincount(np.minimum(n, 5).astype(int).ravel(), minlength=6))[np.minimum(n, 3).astype(int)]
+        total = n.sum(axis=-1, keepdims=True)
+        p = np.where(total > 0, (n - taken + taken.sum(axis=-1, keepdims=True) * p) / np.maximum(total, 1), p)
+    return p.reshape(-1), {length: discounts(n) for length, n in seen.items()}
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 where it is not among the sorted ``keys``."""
+    if not keys.size:
+        return np.zeros(wanted.size)
+    at = np.minimum(np.searchsorted(keys, wanted), keys.size - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def priced(asks: DataFrame, counts: DataFrame) -> DataFrame:
+    """(block, grams, bits) for all that is asked: -log2 of each n-gram's last symbol given those before it."""
+    short, off = short_model(counts)
+
+    def price(known: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        tables = []
+        for length, (found, n) in enumerate(levels(*unpacked(known))[1:], SHORT + 1):
+            taken = off[length][np.minimum(n, 3)]
+            contexts, at = np.unique(found // SYMBOLS, return_inverse=True)
+            tables.append((length, found, n - taken, contexts, np.bincount(at, n, contexts.size), np.bincount(at, taken, contexts.size)))
+        bits = []
+        for packed in rows["grams"]:
+            wanted = np.frombuffer(packed, dtype=np.uint32)
+            p = short[wanted % SYMBOLS**SHORT]
+            for length, found, left, contexts, total, spared in tables:
+                gram = wanted % np.uint32(SYMBOLS**length) if length < ORDER else wanted
+                all_ = looked_up(contexts, total, gram // SYMBOLS)
+                share = looked_up(found, left, gram) + looked_up(contexts, spared, gram // SYMBOLS) * p
+                p = np.where(all_ > 0, share / np.maximum(all_, 1), p)
+            bits.append((-np.log2(np.maximum(p, 1e-12))).astype(np.float16).tobytes())
+        return pd.DataFrame({"block": rows["block"], "grams": rows["grams"], "bits": bits})
+
+    return counts.groupBy("shard").cogroup(asks.groupBy("shard")).applyInPandas(price, "block bigint, grams binary, bits binary")
+
+
+def scored(texts: DataFrame, lessons: DataFrame) -> DataFrame:
+    """(key, n_chars, bits) from (key, text) by a model of ``lessons`` (text); a text without characters has null bits."""
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length = texts.agg(F.avg(F.char_length("text")).alias("mean")).first()["mean"] or 0
+    rows = max(1, int(BLOCK / max(1, length)))
+    texts = texts.select(F.xxhash64("key.file", F.floor(F.col("key.row") / rows)).alias("block"), "key.file", "key.row", "text")
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbols = symbol_table()
+        for run in runs(batches):
+            read, lengths = folded(list(run["text"]), symbols)
+            yield pd.DataFrame({
+                "block": run["block"][:1], "file": run["file"][:1], "rows": [run["row"].to_numpy(dtype=np.int64).tobytes()],
+                "lengths": [lengths.tobytes()], "read": [zlib.compress(read.tobytes(), 1)]})
+
+    def add(parts: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
+        known = np.frombuffer(b"".join(prices["grams"]), dtype=np.uint32)
+        order = np.argsort(known)
+        known, cost = known[order], np.frombuffer(b"".join(prices["bits"]), dtype=np.float16)[order].astype(np.float64)
+        done = []
+        for part in parts.itertuples(index=False):
+            lengths = np.frombuffer(part.lengths, dtype=np.int64)
+            found = grams(np.frombuffer(zlib.decompress(part.read), dtype=np.uint8), lengths)
+            sums = np.concatenate([[0.0], np.cumsum(cost[np.searchsorted(known, found)])])
+            ends = np.cumsum(lengths)
+            bits = np.where(lengths > 0, (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1), np.nan)
+            done.append(pd.DataFrame({"file": part.file, "row": np.frombuffer(part.rows, dtype=np.int64), "n_chars": lengths, "bits": bits}))
+        return pd.concat(done)
+
+    counts = saved(count_grams(lessons, shards), "counts")
+    prices = priced(asked(texts, shards).drop("n"), counts)
+    parts = map_batches(texts, fold, "block bigint, file bigint, rows binary, lengths binary, read binary")
+    sums = parts.groupBy("block").cogroup(prices.groupBy("block")).applyInPandas(add, "file bigint, row bigint, n_chars bigint, bits double")
+    return sums.select(F.struct("file", "row").alias("key"), "n_chars", F.when(F.col("n_chars") > 0, F.col("bits")).alias("bits"))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -116,11 +250,8 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
         "key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{lang_col}`").alias("lang"), F.col(f"row.`{text_col}`").alias("text"))
     trusted = trusted.where("id is not null").select("id").distinct()
     taught = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
-    counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
     lessons = select_rows(texts.select(F.col("id").alias("key"), "text"), trusted.where(taught).select(F.col("id").alias("key")), keep=True)
-    found = count_grams(lessons).toPandas()  # SYMBOLS ** ORDER rows at most
-    counts[found["gram"]] = found["n"]
-    scores = saved(scored(texts, bits(counts)), "scores")
+    scores = saved(texts.drop("text").join(scored(texts.select("key", "text"), lessons), "key"), "scores")
 
     known = scores.where("bits is not null").join(trusted.where(~taught), "id", "left_semi")
     usual = known.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("usual"))
