@@ -9,10 +9,10 @@ Spark ``Column`` expressions, so the work stays inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters or digits.
@@ -37,6 +37,21 @@ def tokens(c) -> Column:
     )
 
 
+def token_column(name: str) -> str:
+    """Where a table keeps the tokens of text field ``name``."""
+    return "_tokens_" + name.replace(".", "_")
+
+
+def with_tokens(docs: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """``docs`` with the tokens of each text field beside it, unless they are there already.
+
+    A collection that was saved like this is searched by its tokens, and the
+    texts are read only where a search returns them.
+    """
+    new = {token_column(f): tokens(F.col(f)) for f in fields if token_column(f) not in docs.columns}
+    return docs.withColumns(new) if new else docs
+
+
 def term_frequency(toks: Column, token: str) -> Column:
     """Number of times ``token`` occurs in a token array, without exploding it."""
     return F.size(toks) - F.size(F.array_remove(toks, F.lit(token)))

@@ -159,11 +159,6 @@ class Compiled:
     score: Any = None
 
 
-def token_column(name: str) -> str:
-    """Name of the column that holds a text field's tokens once computed."""
-    return "_tokens_" + name.replace(".", "_")
-
-
 def _col(name: str) -> Column:
     return F.col(name)
 
@@ -253,7 +248,7 @@ class Compiler:
 
     # -- helpers ---------------------------------------------------------
     def _tokens(self, name: str) -> Column:
-        saved = token_column(name)
+        saved = T.token_column(name)
         if saved in self.coll.df.columns:
             return F.col(saved)
         return T.tokens(_col(name))

@@ -39,11 +39,11 @@ def corpus_stats(df: DataFrame, needs, extra: dict | None = None) -> dict:
         return {}
     aggs = [c.alias(name) for name, c in extra.items()]
     names = {}
-    # Tokenise each field once per row in a projection; the aggregate then
-    # reads the arrays several times without re-running the expression.
-    df = df.select("*", *[T.tokens(F.col(f)).alias(f"_stats_tokens_{i}") for i, f in enumerate(fields)])
+    # Tokenise each field once per row in a projection, unless its tokens are saved;
+    # the aggregate then reads the arrays several times without re-running the expression.
+    df = T.with_tokens(df, fields)
     for i, f in enumerate(fields):
-        toks = F.col(f"_stats_tokens_{i}")
+        toks = F.col(T.token_column(f))
         n = F.size(toks)
         aggs.append(F.count(F.when(n > 0, F.lit(1))).alias(f"n_{i}"))
         aggs.append(F.avg(F.when(n > 0, n)).alias(f"avg_{i}"))

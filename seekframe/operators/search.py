@@ -211,7 +211,6 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
         ranked = not named_orders
     df = coll.df
     known_total = None
-    hits = None
     if req.predicate is not None:
         pred = req.predicate if isinstance(req.predicate, Column) else F.expr(req.predicate)
         pred = F.coalesce(pred, F.lit(False))
@@ -233,17 +232,13 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
             if ranked and needs.terms:
                 # Tokenise each scored field once per row; the score reads the
                 # saved array many times (term counts, lengths).
-                base_cols = df.columns
-                for f in needs.fields():
-                    df = df.withColumn(C.token_column(f), T.tokens(F.col(f)))
+                df = T.with_tokens(df, needs.fields())
                 coll = coll.with_df(df)
             pred, score = C.compile_bool(C.Compiler(coll, stats), query)
-            if ranked and needs.terms:
-                hits = df.filter(pred).withColumn("_score", score.cast("double")).select(*base_cols, "_score")
             if not ranked:
                 score = F.lit(None).cast("double")
-    if hits is None:
-        hits = df.filter(pred).withColumn("_score", score.cast("double"))
+    aside = [T.token_column(f) for f in coll.text_fields]
+    hits = df.filter(pred).withColumn("_score", score.cast("double")).drop(*aside)
     if named_orders:
         order = sort_columns(coll, named_orders)
     else:

@@ -247,10 +247,18 @@ def delete_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys.select(*DOC_KEY).dropDuplicates(), DOC_KEY, "left_anti")
 
 
-def replace_document(docs: DataFrame, doc: DataFrame) -> DataFrame:
-    """Insert documents, or replace the stored ones with the same key as a whole."""
-    doc = doc.select(*DOC_COLUMNS)
-    return docs.join(doc.select(*DOC_KEY), DOC_KEY, "left_anti").select(*DOC_COLUMNS).unionByName(doc)
+def save_document(docs: DataFrame, values: dict) -> DataFrame:
+    """Insert one document, or replace the stored one with its key as a whole.
+
+    Fields missing from ``values`` are null. The key is compared where the
+    collection is read, so saving a document shuffles nothing.
+    """
+    same = F.lit(True)
+    for k in DOC_KEY:
+        same &= F.col(k).eqNullSafe(F.lit(values[k]))
+    schema = docs.select(*DOC_COLUMNS).schema
+    doc = docs.sparkSession.createDataFrame([tuple(values.get(c) for c in DOC_COLUMNS)], schema)
+    return docs.where(~same).select(*DOC_COLUMNS).unionByName(doc)
 
 
 def documents_from_sources(lines: DataFrame) -> DataFrame:
@@ -308,12 +316,10 @@ def unmapped_source_fields(ops: DataFrame, mappings: DataFrame) -> DataFrame:
     """
     lines = dedupe(
         ops.filter(F.col("action").isin("index", "update") & source_is_object(F.col("source")))
-        .select("batch_id", "seq", "index_name", "issued_at", "source")
-    )
-    fields = lines.select(
-        "batch_id", "seq", "index_name", "issued_at",
-        F.explode(F.array_distinct(F.json_object_keys("source"))).alias("field_name"),
+        .select("batch_id", "seq", "index_name", "issued_at",
+                F.array_distinct(F.json_object_keys("source")).alias("names"))
     )
+    fields = lines.select("index_name", "issued_at", F.explode("names").alias("field_name"))
     declared = mappings.select("index_name", "field_name").dropDuplicates()
     return (
         fields.join(F.broadcast(declared), ["index_name", "field_name"], "left_anti")

@@ -246,11 +246,9 @@ WHERE NOT (index_name = 'forum' AND doc_type = 'thread'
 def save_doc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save one whole document under (wiki, page, 7000000000001), replacing the stored one."""
     docs = tables.documents(spark, base_dir)
-    doc = spark.createDataFrame(
-        [(7000000000001, "wiki", "page", "Front page", "Welcome back", None, "published", None, 0, None, None, None)],
-        tables.DOC_SCHEMA_DDL,
-    )
-    return save_state(spark, W.replace_document(docs, doc), "saved")
+    doc = {"index_name": "wiki", "doc_type": "page", "doc_id": 7000000000001,
+           "title": "Front page", "body": "Welcome back", "status": "published", "views": 0}
+    return save_state(spark, W.save_document(docs, doc), "saved")
 
 
 # The snapshot with (wiki, page, 7000000000001) replaced by the new document.
@@ -312,39 +310,36 @@ def resume_bulk_apply(spark: SparkSession, base_dir: str, work_dir: str | None =
     """Apply the log month by month, recording progress after each round.
 
     Round k covers the lines issued in the k-th calendar month present in
-    the log (a contiguous range of the (issued_at, batch_id) order). After a
-    round, its merged state is written to ``state/round_k`` and then a
-    progress record to ``progress/round_k``; a restart with the same
-    ``work_dir`` loads the last recorded state and continues with the next
-    round, so no round is applied twice. ``stop_after`` stops after that
+    the log (a contiguous range of the (issued_at, batch_id) order). It reads
+    that month alone and writes what the month changes to ``changes/round_k``, then
+    a progress record to ``progress/round_k``; a restart with the same
+    ``work_dir`` continues with the next round. After the last round, all
+    changes are merged into the collection once. ``stop_after`` stops after that
     many rounds of this run (as an interruption would).
     """
     work = work_dir or new_location(spark, "bulk_apply")
     docs, ops = tables.documents(spark, base_dir), tables.write_log(spark, base_dir)
-    month = F.date_trunc("month", F.col("issued_at"))
+    issued = F.col("issued_at")
     # One row per month of the log: bounded by the time span, not the volume.
-    months = [r["m"] for r in ops.select(month.alias("m")).distinct().orderBy("m").collect()]
+    months = [r["m"] for r in ops.where(issued.isNotNull()).select(F.date_trunc("month", issued).alias("m")).distinct().orderBy("m").collect()]
     done = 0
     if path_exists(spark, f"{work}/progress"):
         done = spark.read.schema("round int").json(f"{work}/progress/*").agg(F.max("round")).first()[0] or 0
-    state_path = f"{work}/state/round_{done:05d}"
-    if done == 0 and not is_written(spark, state_path):
-        W.merge_events(W.document_events(docs)).write.mode("overwrite").parquet(state_path)
-    ran = 0
-    for k in range(done + 1, len(months) + 1):
+    changes = [f"{work}/changes/round_{k:05d}" for k in range(1, len(months) + 1)]
+    for ran, k in enumerate(range(done + 1, len(months) + 1)):
         if stop_after is not None and ran >= stop_after:
             return spark.createDataFrame([], tables.DOC_SCHEMA_DDL)
-        lo = months[k - 1]
-        hi = months[k] if k < len(months) else None
-        cond = month == F.lit(lo)
-        prev = spark.read.parquet(state_path)
-        state = W.merge_events(prev.unionByName(W.line_events(ops.filter(cond))))
-        state_path = f"{work}/state/round_{k:05d}"
-        state.write.mode("overwrite").parquet(state_path)
-        record = spark.createDataFrame([(k, str(lo), str(hi), state_path)], "round int, lo string, hi string, state string")
+        lo, hi = months[k - 1], months[k] if k < len(months) else None
+        lines = ops.where(issued >= F.lit(lo))
+        if hi is not None:
+            lines = lines.where(issued < F.lit(hi))
+        W.merge_events(W.line_events(lines)).write.mode("overwrite").parquet(changes[k - 1])
+        record = spark.createDataFrame([(k, str(lo), str(hi), changes[k - 1])], "round int, lo string, hi string, changes string")
         record.coalesce(1).write.mode("overwrite").json(f"{work}/progress/round_{k:05d}")
-        ran += 1
     final = f"{work}/final"
     if not is_written(spark, final):
-        W.materialize(spark.read.parquet(state_path)).write.mode("overwrite").partitionBy("index_name").parquet(final)
+        events = W.document_events(docs)
+        if changes:
+            events = events.unionByName(spark.read.parquet(*changes))
+        W.materialize(W.merge_events(events)).write.mode("overwrite").partitionBy("index_name").parquet(final)
     return spark.read.schema(tables.DOC_SCHEMA_DDL).parquet(final).select(*DOC_COLUMNS)

@@ -212,6 +212,17 @@ def test_resume_after_stop_gives_full_replay(spark, frames):
     assert rounds == list(range(1, len(rounds) + 1))
 
 
+def test_resume_repeats_a_round_that_left_half_its_files(spark, frames):
+    docs, ops = frames
+    base, work = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="resume-")
+    _write_tables(spark, base, docs, ops)
+    WL.resume_bulk_apply(spark, base, work_dir=work, stop_after=1)
+    # Made up: what a stop during the second round and during the final write leaves behind.
+    for half in ("changes/round_00002", "final"):
+        os.makedirs(f"{work}/{half}/_temporary/0")
+    assert as_set(WL.resume_bulk_apply(spark, base, work_dir=work)) == brute_force(SNAPSHOT, LOG)
+
+
 def test_stream_apply_survives_restart(spark, frames):
     docs, _ = frames
     log_dir = tempfile.mkdtemp(prefix="log-")
