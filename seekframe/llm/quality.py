@@ -10,8 +10,9 @@ send back what they cost, and the block's documents add up the costs.
 Every document then gets its bits per character. How far that lies from the
 usual value of its language, in proportion to what chance allows a text of that
 length, is held against a high quantile of the distances of trusted texts. Text that is
-too surprising fails, and so does text that repeats itself. Half of the trusted
-texts teach the model, and the other half, which it has not seen, set the limits.
+too surprising fails, and so does text that repeats itself. All texts are dealt into two
+halves by what they say, so that copies stay together. The trusted texts of each half
+teach a model that reads the other half only: no text is judged by a model that knows it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.llm.rows import keyed, map_batches, on_files, saved, select_rows, table
@@ -33,6 +34,8 @@ SHORT = 3
 BLOCK = 8_000_000
 #: Share of trusted texts within the quantile of their language, and the room beyond it.
 QUANTILE, MARGIN = 0.995, 1.25
+#: Characters of the shortest sentence that tells texts apart.
+SENTENCE = 20
 
 
 def symbol_table() -> np.ndarray:
@@ -202,11 +205,21 @@ def priced(asks: DataFrame, counts: DataFrame) -> DataFrame:
     return counts.groupBy("shard").cogroup(asks.groupBy("shard")).applyInPandas(price, "block bigint, grams binary, bits binary")
 
 
-def scored(texts: DataFrame, lessons: DataFrame) -> DataFrame:
-    """(key, n_chars, bits) from (key, text) by a model of ``lessons`` (text); a text without characters has null bits."""
+def half(text: Column) -> Column:
+    """0 or 1 for each text, by the least hash of its sentences: copies get the same, and most texts with a few edits too."""
+    sentences = F.filter(F.split(text, r"[.!?\n]+"), lambda s: F.length(s) >= SENTENCE)
+    least = F.array_min(F.transform(sentences, lambda s: F.xxhash64(F.trim(s))))
+    return F.pmod(F.xxhash64(F.coalesce(least, F.xxhash64(text))), F.lit(2)).cast("int")
+
+
+def scored(texts: DataFrame, lessons: DataFrame, one_in: int = 1) -> DataFrame:
+    """(key, n_chars, bits) from (key, text) by a model of ``lessons`` (text); a text without characters has null bits.
+
+    ``texts`` are about one in ``one_in`` rows of their files.
+    """
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     length = texts.agg(F.avg(F.char_length("text")).alias("mean")).first()["mean"] or 0
-    rows = max(1, int(BLOCK / max(1, length)))
+    rows = max(1, int(one_in * BLOCK / max(1, length)))
     texts = texts.select(F.xxhash64("key.file", F.floor(F.col("key.row") / rows)).alias("block"), "key.file", "key.row", "text")
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,26 +262,30 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
     texts = keyed(docs).select(
         "key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{lang_col}`").alias("lang"), F.col(f"row.`{text_col}`").alias("text"))
     trusted = trusted.where("id is not null").select("id").distinct()
-    taught = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
-    lessons = select_rows(texts.select(F.col("id").alias("key"), "text"), trusted.where(taught).select(F.col("id").alias("key")), keep=True)
-    scores = saved(texts.drop("text").join(scored(texts.select("key", "text"), lessons), "key"), "scores")
-
-    known = scores.where("bits is not null").join(trusted.where(~taught), "id", "left_semi")
-    usual = known.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("usual"))
-    every = known.agg(F.percentile_approx("bits", 0.5).alias("usual_of_all"))
+    parted = texts.withColumn("half", half(F.col("text")))
+    lessons = select_rows(parted.select(F.col("id").alias("key"), "half", "text"), trusted.select(F.col("id").alias("key")), keep=True)
+    first, second = (
+        scored(parted.where(F.col("half") == h).select("key", "text"), lessons.where(F.col("half") != h).select("text"), one_in=2).withColumn("half", F.lit(h))
+        for h in (0, 1))
+    scores = saved(texts.drop("text").join(first.unionByName(second), "key"), "scores")
+
+    known = scores.where("bits is not null").join(trusted, "id", "left_semi")
+    usual = known.groupBy("lang", "half").agg(F.percentile_approx("bits", 0.5).alias("usual"))
+    every = known.groupBy("half").agg(F.percentile_approx("bits", 0.5).alias("usual_of_all"))
     distance = F.abs(F.col("bits") - F.coalesce("usual", "usual_of_all")) * F.sqrt("n_chars")
 
     def measured(rows: DataFrame) -> DataFrame:
-        of = usual.withColumnRenamed("lang", "of")
-        return rows.join(F.broadcast(every)).join(of, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
-            "distance", distance).drop("of", "usual", "usual_of_all")
+        of = usual.select(F.col("lang").alias("of"), F.col("half").alias("in"), "usual")
+        here = F.col("lang").eqNullSafe(F.col("of")) & (F.col("half") == F.col("in"))
+        return rows.join(F.broadcast(every), "half", "left").join(F.broadcast(of), here, "left").withColumn(
+            "distance", distance).drop("of", "in", "usual", "usual_of_all")
 
     far = saved(measured(known), "trusted")
     limits = far.groupBy("lang").agg(F.percentile_approx("distance", quantile, 100_000).alias("own")).withColumnRenamed("lang", "of")
     limit_of_all = far.agg(F.percentile_approx("distance", quantile, 100_000).alias("common"))
     return measured(scores).join(F.broadcast(limit_of_all)).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
         "limit", MARGIN * F.greatest("own", "common")).withColumn(
-        "good", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).drop("of", "own", "common")
+        "good", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).drop("of", "own", "common", "half")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
