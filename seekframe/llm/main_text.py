@@ -7,7 +7,8 @@ lists of links make no surge.
 
 What the page itself marks as menu, advert, form, comment and the like is left out,
 unless most of the page's text stands there: then the mark is on a wrapper of the main
-text. Where a page marks its article, every line of it counts in full and no other line does.
+text. Where a page marks its article and most text is in it, every line of it counts in
+full, and other lines count if they are as long as the article's.
 """
 
 from __future__ import annotations
@@ -183,11 +184,14 @@ def between_surges(lengths: list[int], surge: int, window: int = WINDOW) -> np.n
 def main_text(page: str | None) -> str:
     """The page's main text: its blocks in order, joined by spaces; empty if there is none."""
     found = lines(page or "")
-    if any(marked for _, _, marked in found):
-        lengths, surge = [len(text) if marked else 0 for text, _, marked in found], 1
-        return " ".join(text for (text, _, marked), kept in zip(found, between_surges(lengths, surge), strict=True) if kept and marked)
-    lengths = [n for _, n, _ in found]
-    kept = between_surges(lengths, min(SURGE, max(lengths, default=0)))
+    marked = [len(text) for text, _, article in found if article]
+    if marked and sum(marked) >= sum(n for _, n, article in found if not article):
+        least = max(SURGE, sum(marked) / len(marked))
+        lengths, surge = [len(text) if article else n * (n >= least) for text, n, article in found], 1
+        kept = between_surges(lengths, surge) & (np.array(lengths) > 0)
+    else:
+        lengths = [n for _, n, _ in found]
+        kept = between_surges(lengths, min(SURGE, max(lengths, default=0)))
     return " ".join(text for (text, _, _), k in zip(found, kept, strict=True) if k)
 
 
