@@ -4,7 +4,8 @@ Known forms (assignments, access keys, long hexadecimal strings) are found by
 pattern. Random-looking strings are found by Shannon entropy: a window slides over
 each candidate string of a character class, its character counts are updated
 as one character enters and one leaves, and the windows that reach the class's
-entropy make a span. Candidates that match the allow-list are left out.
+entropy make a span. Candidates of harmless characters are left out, and so are the
+parts of a path or query string that hold a harmless word, but not the parts beside them.
 Everything is a column expression over one pass of the table.
 """
 
@@ -38,8 +39,10 @@ CLASSES = (
     CharClass("entropy_base64", "[A-Za-z0-9+/_=-]{20,}", LETTERS + "0123456789+/_=-", 3.9),
 )
 WINDOW = 20
-#: Candidates that are no secrets: words, numbers, rules of one sign, and placeholders.
-ALLOWED = (r"^[A-Za-z_=/+-]+$", r"^[0-9_=/+-]+$", r"(?i)example|sample|placeholder|dummy|changeme|x{6,}")
+#: Candidates that are no secrets: words, numbers and rules of one sign.
+ALLOWED = (r"^[A-Za-z_=/+-]+$", r"^[0-9_=/+-]+$")
+#: Words of placeholders; each clears the part of a candidate between the nearest / or = on both sides.
+HARMLESS = r"(?i)example|sample|placeholder|dummy|changeme|x{6,}"
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
 
@@ -112,9 +115,18 @@ def dense_range(value: Column, cls: CharClass, window: int = WINDOW) -> Column:
         s["last"].isNotNull(), F.struct(s["first"].alias("first"), s["last"].alias("last"))))
 
 
+def beside_harmless(span: Column) -> Column:
+    """The span as an array of what is left of it without the parts that hold a harmless word."""
+    part = f"[^/=]*(?:{HARMLESS})[^/=]*"
+    rest = F.transform(pattern_spans(span["value"], f"(?<![^/=])(?:(?!{part})(?:[^/=]*[/=]|[^/=]+$))+", 0, WINDOW, "", 0), lambda s: F.struct(
+        (span["start"] + s["start"]).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"),
+        (span["start"] + s["end"]).alias("end"), s["value"].alias("value")))
+    return F.when(F.regexp_like(span["value"], F.lit(HARMLESS)), rest).otherwise(F.array(span))
+
+
 def entropy_spans(text: Column, cls: CharClass, rank: int, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Spans of the class's strings whose windows reach its entropy and that the allow-list lets through."""
-    candidates = pattern_spans(text, cls.pattern, 0, WINDOW, cls.kind, rank)
+    candidates = F.flatten(F.transform(pattern_spans(text, cls.pattern, 0, WINDOW, cls.kind, rank), beside_harmless))
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed)
     if harmless:
         candidates = F.filter(candidates, lambda s: ~F.regexp_like(s["value"], F.lit(harmless)))
