@@ -1,9 +1,10 @@
 """Which licence each file is under.
 
-Lines that speak of licensing, in file headers and licence files alike, are compared
-with templates by the cosine of sparse TF-IDF vectors. A term's weight falls with
-the number of files that hold it, counted over all files. A file without a licence of
-its own takes that of the licence file in its nearest directory above.
+What stands around words on licensing, in file headers and licence files alike, is compared
+with templates by the cosine of sparse TF-IDF vectors; line breaks count as spaces. A
+term's weight falls with the number of files that hold it, counted over all files. These
+counts are a table, which is joined to the terms that each block of files asks for. A file
+without a licence of its own takes that of the licence file in its nearest directory above.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,15 @@ TEMPLATES = (
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+#: Licences that are another one with a further clause.
+FURTHER: dict[str, tuple[str, str]] = {}
 SPEAKS = re.compile(r"licen[cs]e|copyright|permission|permitted|public domain|CC BY", re.I)
 TERM = re.compile(r"[a-z]+|[0-9]+")
 LEAST_COSINE = 0.6
-#: Words of a line that are compared at once; longer lines are read in overlapping parts.
-PART = 24
+#: Characters compared on each side of a word on licensing; more than the longest template has.
+AROUND = 600
+#: Terms that a task counts before it passes them on.
+COUNTED = 1_000_000
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 
 
@@ -49,63 +55,120 @@ def terms(text: str) -> list[str]:
     return TERM.findall(text.lower())
 
 
-def term_files(files: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of files, and of those that hold each term of the templates."""
-    wanted = {t for _, sentence in TEMPLATES for t in terms(sentence)}
+def passages(text: str | None) -> list[str]:
+    """The parts of a text around its words on licensing."""
+    spans: list[list[int]] = []
+    for m in SPEAKS.finditer(text or ""):
+        start, end = max(0, m.start() - AROUND), m.end() + AROUND
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
+    return [text[start:end] for start, end in spans]
+
+
+def term_files(files: DataFrame) -> DataFrame:
+    """(term, n): how many files hold each term."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = Counter()
         for batch in batches:
-            n[""] += len(batch)
             for text in batch["text"]:
-                n.update(wanted.intersection(terms(text or "")))
-        yield pd.DataFrame(list(n.items()), columns=["term", "n"], dtype=object)
+                n.update(set(terms(text or "")))
+            if len(n) > COUNTED:
+                yield pd.DataFrame(list(n.items()), columns=["term", "n"])
+                n.clear()
+        if n:
+            yield pd.DataFrame(list(n.items()), columns=["term", "n"])
 
-    # One row for each of the templates' terms.
-    totals = {r["term"]: r["n"] for r in map_batches(files.select("text"), count, "term string, n bigint")
-              .groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return totals.pop("", 0), totals
+    return map_batches(files.select("text"), count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 class Matcher:
-    """The best template for a text's lines, by TF-IDF cosine."""
+    """The best template for a text's passages, by TF-IDF cosine with any stretch of about the template's length."""
 
     def __init__(self, files: int, with_term: dict[str, int]):
         self.weight = lambda t: float(np.log((1 + files) / (1 + with_term.get(t, 0)))) + 0.1
-        self.templates = [(name, self.vector(terms(sentence))) for name, sentence in TEMPLATES]
+        self.templates = [(name, *self.vector(sentence)) for name, sentence in TEMPLATES]
+        self.further = {name: (longer, *self.vector(sentence)) for name, (longer, sentence) in FURTHER.items()}
 
-    def vector(self, found: list[str]) -> dict[str, float]:
+    def vector(self, sentence: str) -> tuple[dict[str, float], int]:
+        """The sentence's weights, of length one together, and its number of terms."""
+        found = terms(sentence)
         v = {t: n * self.weight(t) for t, n in Counter(found).items()}
         norm = sum(x * x for x in v.values()) ** 0.5
-        return {t: x / norm for t, x in v.items()} if norm else {}
-
-    def __call__(self, text: str | None) -> tuple[str | None, float]:
+        return {t: x / norm for t, x in v.items()}, len(found)
+
+    def cosine(self, found: list[str], weights: dict[str, float], template: dict[str, float], length: int) -> float:
+        """The greatest cosine of the template with a stretch of the terms."""
+        best = 0.0
+        for size in {min(len(found), length), min(len(found), length * 3 // 2)}:
+            n, dot, square = Counter(), 0.0, 0.0
+            for i, t in enumerate(found):
+                w = weights[t]
+                dot += w * template.get(t, 0.0)
+                square += w * w * (2 * n[t] + 1)
+                n[t] += 1
+                if i >= size:
+                    t = found[i - size]
+                    w = weights[t]
+                    n[t] -= 1
+                    dot -= w * template.get(t, 0.0)
+                    square -= w * w * (2 * n[t] + 1)
+                if i >= size - 1 and dot > 0:
+                    best = max(best, dot / max(square, 1e-9) ** 0.5)
+        return min(best, 1.0)
+
+    def __call__(self, said: list[str]) -> tuple[str | None, float]:
         best: tuple[str | None, float] = (None, 0.0)
-        if not text or not SPEAKS.search(text):
-            return best
-        for line in text.splitlines():
-            if SPEAKS.search(line):
-                found = terms(line)
-                for start in range(0, max(1, len(found) - PART // 2), PART // 2):
-                    v = self.vector(found[start : start + PART])
-                    for name, template in self.templates:
-                        cosine = sum(x * v.get(t, 0.0) for t, x in template.items())
-                        if cosine > best[1]:
-                            best = (name, cosine)
-        return best if best[1] >= LEAST_COSINE else (None, best[1])
+        read = [terms(passage) for passage in said]
+        for found in read:
+            weights = {t: self.weight(t) for t in set(found)}
+            # No stretch comes nearer to a template than the template's terms that occur at all.
+            reach = [sum(x * x for t, x in template.items() if t in weights) ** 0.5 for _, template, _ in self.templates]
+            for i in sorted(range(len(reach)), key=lambda i: -reach[i]):
+                if reach[i] <= best[1]:
+                    break
+                name, template, length = self.templates[i]
+                cosine = self.cosine(found, weights, template, length)
+                if cosine > best[1]:
+                    best = (name, cosine)
+        if best[1] < LEAST_COSINE:
+            return None, best[1]
+        if best[0] in self.further:
+            longer, template, length = self.further[best[0]]
+            if any(self.cosine(found, {t: self.weight(t) for t in found}, template, length) >= LEAST_COSINE for found in read):
+                return longer, best[1]
+        return best
 
 
 def own_licences(files: DataFrame) -> DataFrame:
     """(path, licence, cosine) from (path, text): what each file says itself; null if nothing."""
-    matcher_input = term_files(files)
 
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = Matcher(*matcher_input)
-        for batch in batches:
-            rows = [(path, *matcher(text)) for path, text in batch.itertuples(index=False)]
-            yield pd.DataFrame(rows, columns=["path", "licence", "cosine"], dtype=object)
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
+        for i, batch in enumerate(batches):
+            yield pd.DataFrame({"block": first + i, "path": batch["path"], "said": [passages(text) for text in batch["text"]]})
 
-    return map_batches(files.select("path", "text"), match, "path string, licence string, cosine double")
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = {t for _, sentence in (*TEMPLATES, *FURTHER.values()) for t in terms(sentence)}
+        for batch in batches:
+            for block, rows in batch.groupby("block"):
+                yield pd.DataFrame({"block": block, "term": list(known.union(*(terms(p) for said in rows["said"] for p in said)))})
+
+    read = saved(map_batches(files.select("path", "text"), find, "block bigint, path string, said array<string>"), "passages")
+    n_files, speaks = read.count(), F.size("said") > 0
+
+    def match(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        matcher = Matcher(n_files, dict(zip(counts["term"], counts["n"], strict=True)))
+        found = [(path, *matcher(list(said))) for path, said in zip(rows["path"], rows["said"], strict=True)]
+        return pd.DataFrame(found, columns=["path", "licence", "cosine"], dtype=object)
+
+    speaking = read.where(speaks)
+    counts = map_batches(speaking.select("block", "said"), ask, "block bigint, term string").join(term_files(files), "term")
+    matched = speaking.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(match, "path string, licence string, cosine double")
+    return matched.unionByName(read.where(~speaks).select(
+        "path", F.lit(None).cast("string").alias("licence"), F.lit(0.0).alias("cosine")))
 
 
 def scan(files: DataFrame) -> DataFrame:
