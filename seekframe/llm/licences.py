@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from seekframe.llm.rows import map_batches, saved
 
-#: Names of licences and the sentences by which files refer to them.
+FREE = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
+        "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version")
+#: Names of licences, the sentences by which files refer to them, and how their full texts begin.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -38,9 +40,23 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("GPL-2.0", FREE.format("program", "General", 2)),
+    ("GPL-3.0", FREE.format("program", "General", 3)),
+    ("LGPL-3.0", FREE.format("library", "Lesser General", 3)),
+    ("AGPL-3.0", FREE.format("program", "Affero General", 3)),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 )
 #: Licences that are another one with a further clause.
-FURTHER: dict[str, tuple[str, str]] = {}
+FURTHER = {"BSD-2-Clause": ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                            "endorse or promote products derived from this software without specific prior written permission")}
 SPEAKS = re.compile(r"licen[cs]e|copyright|permission|permitted|public domain|CC BY", re.I)
 TERM = re.compile(r"[a-z]+|[0-9]+")
 LEAST_COSINE = 0.6
