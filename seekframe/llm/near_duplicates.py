@@ -1,9 +1,8 @@
-"""Documents whose word shingles are alike: a MinHash LSH forest with exact verification.
+"""Documents whose word shingles are alike: MinHash LSH bands with exact verification.
 
-Each distinct set of shingles gets one label per tree of the forest, a series
-of MinHash values. Sets whose labels share a prefix meet in a node of the
-tree's sorted trie. Prefixes start at the full label and are shortened until two
-sets at the threshold meet in some tree with the wanted recall. Sets that meet,
+Each distinct set of shingles gets one series of MinHash values per band. Sets whose
+series agree in a band meet there. All bands have one length, the longest at which two
+sets at the threshold meet in some band with the wanted recall. Sets that meet,
 directly or through others, are then compared exactly, all with all.
 
 A large group of candidates is split into blocks, and each task compares two
@@ -32,7 +31,7 @@ BLOCK = 512
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES, label: int = LABEL) -> int:
-    """The longest prefix by which sets at ``threshold`` meet in one of the trees with ``recall``."""
+    """The greatest length of bands at which sets at ``threshold`` meet in one of them with ``recall``."""
     length = label
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
@@ -40,7 +39,7 @@ def prefix_length(threshold: float, recall: float, trees: int = TREES, label: in
 
 
 def label_sets(docs: DataFrame, words: int, threshold: float, recall: float) -> DataFrame:
-    """(key, id, set, nodes) from (key, id, text): a digest of the shingle set and its node in each tree."""
+    """(key, id, set, nodes) from (key, id, text): a digest of the shingle set and its bucket in each band."""
     length = prefix_length(threshold, recall)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
