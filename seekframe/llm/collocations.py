@@ -32,33 +32,24 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 COVERED = 80
 #: What a phrase scores if its parts never occur apart is half of this.
 SCALE = 2_000_000
-#: Endings in a hash container, phrases in a task's trie, words that a task knows, and bytes read together.
-BURST, MOST_PHRASES, MOST_WORDS, CHUNK = 20_000, 1_000_000, 500_000, 4_000_000
+#: Endings in a hash container, phrases in a task's trie and in the runs it writes, words that a task knows, and bytes read together.
+BURST, MOST_PHRASES, RUN, MOST_WORDS, CHUNK = 20_000, 1_000_000, 100_000, 500_000, 4_000_000
 
 #: Capitals become small, tabs spaces, and all that ends a piece a line end.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 NOTHING, END = 0, 1
 
 
-class Words(dict):
-    """The ids of a task's words, from 2, with the words and their hashes by id."""
+class Ids(dict):
+    """The number of each word, from 2, in the order that words are met."""
 
     def __init__(self):
         super().__init__({b"": NOTHING, b"\n": END})
-        self.names, self.hashes = [b"", b"\n"], [0, 0]
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = len(self.names)
-        self.names.append(word)
-        self.hashes.append(xxhash.xxh64_intdigest(word))
+        self[word] = found = len(self)
         return found
 
-    def read(self, text: bytes) -> np.ndarray:
-        """The words' ids in order, with ``END`` between pieces."""
-        words = text.translate(FOLD).replace(b"\n", b" \n ").split(b" ")
-        ids = np.fromiter(map(self.__getitem__, words), dtype=np.uint32, count=len(words))
-        return ids[ids != NOTHING]
-
 
 class Node:
     """A hash container of phrase endings, or, once it has burst, one node for each next word."""
@@ -96,16 +87,25 @@ class Node:
     def __bool__(self) -> bool:
         return True
 
-    def phrases(self, words: int) -> tuple[np.ndarray, list[int]]:
-        """All endings of ``words`` words below this node as rows of ids, and their counts."""
+    def containers(self, *prefix: int) -> Iterator[tuple[tuple[int, ...], Counter]]:
+        """All containers below this node, each with the words before its endings."""
         if self.children is None:
-            return unpacked(list(self.counts), words), list(self.counts.values())
-        rows, times = [np.zeros((0, words), dtype=np.int64)], []
-        for word, child in self.children.items():
-            found, n = child.phrases(words - 1)
-            rows.append(np.column_stack([np.full(len(found), word), found]))
-            times += n
-        return np.concatenate(rows), times
+            yield prefix, self.counts
+        else:
+            for word, child in self.children.items():
+                yield from child.containers(*prefix, word)
+
+
+def phrases(containers: list[tuple[tuple[int, ...], Counter]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of the containers as rows of ``length`` word ids, and their counts."""
+    rows, times = [np.zeros((0, length), dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for depth in {len(prefix) for prefix, _ in containers}:
+        level = [(prefix, counts) for prefix, counts in containers if len(prefix) == depth]
+        before = np.array([prefix for prefix, _ in level], dtype=np.int64).reshape(len(level), depth)
+        endings = unpacked([key for _, counts in level for key in counts], length - depth)
+        rows.append(np.column_stack([np.repeat(before, [len(counts) for _, counts in level], axis=0), endings]))
+        times.append(np.fromiter((n for _, counts in level for n in counts.values()), dtype=np.int64))
+    return np.concatenate(rows), np.concatenate(times)
 
 
 def packed(endings: np.ndarray) -> list[bytes]:
@@ -149,85 +149,102 @@ def phrase_filter(frequent: DataFrame) -> np.ndarray:
     return found
 
 
+def encoded(texts: DataFrame) -> DataFrame:
+    """(lang, words, ids) from (lang, text): chunks of text as their distinct words and each word's number, from 2, in order.
+
+    Texts are split once; every length of phrases is then counted from the numbers.
+    """
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, text in chunks(batch):
+                numbers, words = Ids(), text.translate(FOLD).replace(b"\n", b" \n ").split(b" ")
+                ids = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint32, count=len(words))
+                yield pd.DataFrame({"lang": [lang], "words": [b" ".join(list(numbers)[END + 1 :])], "ids": [ids[ids != NOTHING].tobytes()]})
+
+    return map_batches(texts, encode, "lang string, words binary, ids binary")
+
+
+def chunks(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language, joined up to ``CHUNK`` bytes; a longer text comes alone and whole."""
+    for lang, texts in batch.groupby("lang")["text"]:
+        some, size = [], 0
+        for text in texts:
+            some.append((text or "").encode("utf-8", "surrogatepass"))
+            size += len(some[-1])
+            if size >= CHUNK:
+                yield lang, b"\n".join(some)
+                some, size = [], 0
+        if some:
+            yield lang, b"\n".join(some)
+
+
 def sorted_runs(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, n): the phrases of ``length`` words in rows (lang, text), counted in part by each task.
+    """(lang, phrase, n): the phrases of ``length`` words in encoded texts, counted in part by each task.
 
     ``shorter`` is the filter of the frequent phrases with one word less.
     """
     allowed = None if shorter is None else texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, tries = Words(), {}
-
-        def run(lang: str, node: Node, prefix: int | None = None) -> pd.DataFrame:
-            """A subtree as rows in the order of their phrases."""
-            rows, times = node.phrases(length - (prefix is not None))
-            names = words.names
-            head = b"" if prefix is None else names[prefix] + b" "
-            phrases = [head + b" ".join([names[i] for i in row]) for row in rows.tolist()]
-            return pd.DataFrame({"lang": lang, "phrase": phrases, "n": times}).sort_values("phrase")
+        numbers, tries = Ids(), {}
 
         def spilled(keep: int) -> Iterator[pd.DataFrame]:
-            """Take out the largest subtrees until ``keep`` phrases are left."""
+            """Take out the largest subtrees until ``keep`` phrases are left, as rows in the order of their phrases."""
             subtrees = [(len(child), lang, word) for lang, root in tries.items()
                         for word, child in ((root.children or {None: root}).items())]
-            left = sum(size for size, _, _ in subtrees)
-            for size, lang, word in sorted(subtrees, key=lambda s: -s[0]):
+            left, held, size, names = sum(n for n, _, _ in subtrees), {}, 0, list(numbers)
+            for n, lang, word in sorted(subtrees, key=lambda s: -s[0]):
                 if left <= keep:
                     break
-                left -= size
-                yield run(lang, tries.pop(lang) if word is None else tries[lang].children.pop(word), word)
-
-        def gathered(runs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """Small runs together, so that each does not travel alone."""
-            some, size = [], 0
-            for rows in runs:
-                some.append(rows)
-                size += len(rows)
-                if size >= BURST:
-                    yield pd.concat(some)
-                    some, size = [], 0
-            if some:
-                yield pd.concat(some)
+                left -= n
+                size += n
+                taken = tries.pop(lang).containers() if word is None else tries[lang].children.pop(word).containers(word)
+                held.setdefault(lang, []).extend(taken)
+                if size >= RUN:
+                    yield from runs(held, names)
+                    held, size = {}, 0
+            yield from runs(held, names)
+
+        def runs(held: dict[str, list], names: list[bytes]) -> Iterator[pd.DataFrame]:
+            for lang, containers in held.items():
+                rows, times = phrases(containers, length)
+                found = [b" ".join([names[i] for i in row]) for row in rows.tolist()]
+                yield pd.DataFrame({"lang": lang, "phrase": found, "n": times}).sort_values("phrase")
 
         for batch in batches:
-            for lang, text in chunks(batch):
-                ids = words.read(text)
+            for lang, words, ids in batch.itertuples(index=False):
+                words, ids = words.split(b" ") if words else [], np.frombuffer(ids, dtype=np.uint32)
                 places = ids.size - length + 1
                 if places <= 0:
                     continue
-                inside = ids != END
-                counted = np.logical_and.reduce([inside[i : i + places] for i in range(length)])
                 if allowed is not None:
-                    hashes = np.array(words.hashes, dtype=np.uint64)[ids]
+                    hashes = np.array([0, 0, *map(xxhash.xxh64_intdigest, words)], dtype=np.uint64)[ids]
                     hit = known(allowed.value, phrase_hashes([hashes[i : i + places + 1] for i in range(length - 1)], lang))
-                    counted &= hit[:-1] & hit[1:]
+                    counted = hit[:-1] & hit[1:]
+                else:
+                    counted = np.ones(places, dtype=bool)
+                for i in range(length):
+                    counted &= ids[i : i + places] != END
                 at = np.flatnonzero(counted)
-                if at.size:
-                    tries.setdefault(lang, Node()).add(np.column_stack([ids[at + i] for i in range(length)]).astype(np.int64))
-                if len(words) > MOST_WORDS:
-                    yield from gathered(spilled(0))
-                    words, tries = Words(), {}
+                if not at.size:
+                    continue
+                found = np.column_stack([ids[at + i] for i in range(length)])
+                used = np.zeros(len(words) + END + 1, dtype=bool)
+                used[found] = True
+                own = np.zeros(used.size, dtype=np.int64)
+                own[used] = [numbers[words[i]] for i in (np.flatnonzero(used) - END - 1).tolist()]
+                tries.setdefault(lang, Node()).add(own[found])
+                if len(numbers) > MOST_WORDS:
+                    yield from spilled(0)
+                    numbers, tries = Ids(), {}
                 elif sum(map(len, tries.values())) > MOST_PHRASES:
-                    yield from gathered(spilled(MOST_PHRASES // 2))
-        yield from gathered(spilled(0))
+                    yield from spilled(MOST_PHRASES // 2)
+        yield from spilled(0)
 
     return map_batches(texts, count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
 
 
-def chunks(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
-    """The texts of each language, joined up to ``CHUNK`` bytes; a longer text comes alone and whole."""
-    for lang, texts in batch.groupby("lang")["text"]:
-        some, size = [], 0
-        for text in texts:
-            some.append((text or "").encode("utf-8", "surrogatepass"))
-            size += len(some[-1])
-            if size >= CHUNK:
-                yield lang, b"\n".join(some)
-                some, size = [], 0
-        yield lang, b"\n".join(some)
-
-
 def merged(runs: DataFrame) -> DataFrame:
     """(lang, phrase, n) of all tasks: ranges of phrases are merged, each where its prefixes are."""
     ranges = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -236,6 +253,7 @@ def merged(runs: DataFrame) -> DataFrame:
 
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, a) for all phrases that occur ``least`` times, single words too, and (lang, n), the words of each language."""
+    texts = saved(encoded(texts), "words")
     found, totals, shorter = [], None, None
     for length in range(1, longest + 1):
         runs = saved(sorted_runs(texts, length, shorter), f"runs-{length}")

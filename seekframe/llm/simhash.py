@@ -26,7 +26,7 @@ from seekframe.llm.rows import keyed, map_batches, saved, table
 
 WORDS, SEED, RADIUS = 4, 42, 4
 #: Fingerprints in a tile, and in the blocks that are compared within a pair of tiles.
-TILE, BLOCK = 8192, 128
+TILE, BLOCK = 8192, 32
 BITS, BYTES = 64, 8
 
 
@@ -98,12 +98,11 @@ def linked(one: np.ndarray, two: np.ndarray, root: np.ndarray, offset: int, radi
         columns = (np.flatnonzero(blocks)[:, None] * BLOCK + np.arange(BLOCK)).ravel()
         columns = columns[columns < two.size]
         if columns.size:
-            first = i * BLOCK
-            rows = one[first : first + BLOCK]
-            close = np.bitwise_count(rows[:, None] ^ two[columns][None]) <= radius
-            close &= root[first : first + rows.size, None] != root[offset + columns][None]
-            a, b = np.nonzero(close)
-            root = joined(root, first + a, offset + columns[b])
+            rows = one[i * BLOCK : (i + 1) * BLOCK]
+            apart = np.bitwise_count(rows[:, None] ^ two[columns][None])
+            if apart.min() <= radius:
+                a, b = np.nonzero(apart <= radius)
+                root = joined(root, i * BLOCK + a, offset + columns[b])
     return root
 
 
