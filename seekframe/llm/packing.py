@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,30 +28,39 @@ WINDOW, END = 4096, 2
 STEP = 16
 #: Words whose ids a worker remembers; the ids do not depend on it.
 REMEMBERED = 1_000_000
-WORD = re.compile(r"([A-Za-zÀ-ɏ]+)([.,]?)")
+#: Letters whose small forms and bytes are plain, and marks that the tokenizer keeps together; not the apostrophe.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
 class Words(dict):
-    """The ids of text between spaces, as bytes, from the tokenizer when first met."""
+    """The ids of text between spaces, as bytes, from the tokenizer when first met.
+
+    Most text is a word and some marks. The tokenizer lowers such a word and reads it and the
+    marks as one piece each, so they go straight to its model; all other text takes the whole way.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
+        self.model = self.tokenizer.model
+        letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(256))))
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in letters})
 
     def __missing__(self, text: str) -> bytes:
-        # The tokenizer lowers letters and splits them from stops, so a word's forms share its ids.
         found = WORD.fullmatch(text)
-        if found and (word := found[1].lower()) + found[2] != text:
-            ids = self[word] + (self[found[2]] if found[2] else b"")
-        elif found and found[2]:
+        if not found:
+            ids = array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif found[2]:
             ids = self[found[1]] + self[found[2]]
+        elif (small := text.lower()) != text:
+            ids = self[small]
         else:
-            ids = self.ids(text)
+            ids = array("H", [token.id for token in self.model.tokenize(text.translate(self.bytes))]).tobytes()
         self[text] = ids
         return ids
 
