@@ -30,10 +30,12 @@ from seekframe.llm.rows import keyed, map_batches, on_files, saved, select_rows,
 ORDER, SYMBOLS = 5, 40
 #: Shorter n-grams than this and of this length are few; their table goes to every task.
 SHORT = 3
-#: Characters whose n-grams are asked for together.
-BLOCK = 8_000_000
+#: Characters whose n-grams are asked for together, and those that a task reads at once.
+BLOCK, SLICE = 8_000_000, 500_000
 #: Share of trusted texts within the quantile of their language, and the room beyond it.
 QUANTILE, MARGIN = 0.995, 1.25
+#: Trusted texts from which a language has a limit of its own.
+ENOUGH = 200
 #: Characters of the shortest sentence that tells texts apart.
 SENTENCE = 20
 
@@ -75,11 +77,11 @@ def grams(read: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each block in turn, cut where they hold ``BLOCK`` characters."""
+    """The rows of each block in turn, cut where they hold ``SLICE`` characters."""
     now, rows, size = None, [], 0
     for batch in batches:
         for row in batch.itertuples(index=False):
-            if rows and (row.block != now or size >= BLOCK):
+            if rows and (row.block != now or size >= SLICE):
                 yield pd.DataFrame(rows)
                 rows, size = [], 0
             now = row.block
@@ -90,19 +92,33 @@ def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def asked(texts: DataFrame, shards: int) -> DataFrame:
-    """(shard, block, grams, n) from (block, text): the block's distinct n-grams in order, and how often they occur."""
+    """(shard, block, grams, n) from (block, text): the block's distinct n-grams in order, and how often they occur.
+
+    A block of more than ``BLOCK`` characters asks in parts.
+    """
+
+    def sent(block: int, found: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        shard = found // SYMBOLS % SYMBOLS**SHORT % shards
+        order = np.argsort(shard, kind="stable")
+        there, first = np.unique(shard[order], return_index=True)
+        return pd.DataFrame({
+            "shard": there, "block": block,
+            "grams": [x.tobytes() for x in np.split(found[order], first[1:])][: there.size],
+            "n": [x.tobytes() for x in np.split(n[order], first[1:])][: there.size]})
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols = symbol_table()
+        symbols, now, size, found = symbol_table(), None, 0, (np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64))
         for run in runs(batches):
-            found, n = np.unique(grams(*folded(list(run["text"]), symbols)), return_counts=True)
-            shard = found // SYMBOLS % SYMBOLS**SHORT % shards
-            order = np.argsort(shard, kind="stable")
-            there, first = np.unique(shard[order], return_index=True)
-            yield pd.DataFrame({
-                "shard": there, "block": run["block"].iloc[0],
-                "grams": [x.tobytes() for x in np.split(found[order], first[1:])][: there.size],
-                "n": [x.tobytes() for x in np.split(n[order], first[1:])][: there.size]})
+            block = run["block"].iloc[0]
+            if size and (block != now or size >= BLOCK):
+                yield sent(now, *found)
+                size, found = 0, (found[0][:0], found[1][:0])
+            read, lengths = folded(list(run["text"]), symbols)
+            new = np.unique(grams(read, lengths), return_counts=True)
+            found = summed(np.concatenate([found[0], new[0]]), np.concatenate([found[1], new[1]]))
+            now, size = block, size + int(lengths.sum())
+        if size:
+            yield sent(now, *found)
 
     return map_batches(texts.select("block", "text"), ask, "shard int, block bigint, grams binary, n binary")
 
@@ -129,12 +145,24 @@ def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def count_grams(texts: DataFrame, shards: int) -> DataFrame:
     """(shard, grams, n): the n-grams of all rows (text) and their counts, one row for each shard."""
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        found, n = summed(*unpacked(rows))
-        return pd.DataFrame({"shard": rows["shard"][:1], "grams": [found.tobytes()], "n": [n.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def total(shard: int, found: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+            return pd.DataFrame({"shard": [shard], "grams": [found.tobytes()], "n": [n.tobytes()]})
+
+        now, found = None, None
+        for batch in batches:
+            for shard, rows in batch.groupby("shard"):
+                more = unpacked(rows)
+                if shard == now:
+                    more = (np.concatenate([a, b]) for a, b in zip(found, more, strict=True))
+                elif found:
+                    yield total(now, *found)
+                now, found = shard, summed(*more)
+        if found:
+            yield total(now, *found)
 
     partial = asked(texts.select(F.lit(0).cast("bigint").alias("block"), "text"), shards)
-    return partial.groupBy("shard").applyInPandas(add, "shard int, grams binary, n binary")
+    return map_batches(partial.drop("block").repartition("shard").sortWithinPartitions("shard"), add, "shard int, grams binary, n binary")
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -184,25 +212,42 @@ def priced(asks: DataFrame, counts: DataFrame) -> DataFrame:
     """(block, grams, bits) for all that is asked: -log2 of each n-gram's last symbol given those before it."""
     short, off = short_model(counts)
 
-    def price(known: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    def longer(known: tuple[np.ndarray, np.ndarray]) -> list[tuple]:
+        """What a shard knows of n-grams beyond the short ones, by length."""
         tables = []
-        for length, (found, n) in enumerate(levels(*unpacked(known))[1:], SHORT + 1):
+        for length, (found, n) in enumerate(levels(*known)[1:], SHORT + 1):
             taken = off[length][np.minimum(n, 3)]
             contexts, at = np.unique(found // SYMBOLS, return_inverse=True)
             tables.append((length, found, n - taken, contexts, np.bincount(at, n, contexts.size), np.bincount(at, taken, contexts.size)))
-        bits = []
-        for packed in rows["grams"]:
-            wanted = np.frombuffer(packed, dtype=np.uint32)
-            p = short[wanted % SYMBOLS**SHORT]
-            for length, found, left, contexts, total, spared in tables:
-                gram = wanted % np.uint32(SYMBOLS**length) if length < ORDER else wanted
-                all_ = looked_up(contexts, total, gram // SYMBOLS)
-                share = looked_up(found, left, gram) + looked_up(contexts, spared, gram // SYMBOLS) * p
-                p = np.where(all_ > 0, share / np.maximum(all_, 1), p)
-            bits.append((-np.log2(np.maximum(p, 1e-12))).astype(np.float16).tobytes())
-        return pd.DataFrame({"block": rows["block"], "grams": rows["grams"], "bits": bits})
-
-    return counts.groupBy("shard").cogroup(asks.groupBy("shard")).applyInPandas(price, "block bigint, grams binary, bits binary")
+        return tables
+
+    def bits(wanted: np.ndarray, tables: list[tuple]) -> bytes:
+        p = short[wanted % SYMBOLS**SHORT]
+        for length, found, left, contexts, total, spared in tables:
+            gram = wanted % np.uint32(SYMBOLS**length) if length < ORDER else wanted
+            all_ = looked_up(contexts, total, gram // SYMBOLS)
+            share = looked_up(found, left, gram) + looked_up(contexts, spared, gram // SYMBOLS) * p
+            p = np.where(all_ > 0, share / np.maximum(all_, 1), p)
+        return (-np.log2(np.maximum(p, 1e-12))).astype(np.float16).tobytes()
+
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, tables = None, []
+        for batch in batches:
+            done = []
+            for shard, block, packed, n in batch.itertuples(index=False):
+                if shard != now:
+                    now, tables = shard, []
+                if n is not None:
+                    tables = longer((np.frombuffer(packed, dtype=np.uint32), np.frombuffer(n, dtype=np.int64)))
+                else:
+                    done.append((block, packed, bits(np.frombuffer(packed, dtype=np.uint32), tables)))
+            yield pd.DataFrame(done, columns=["block", "grams", "bits"])
+
+    # A shard's counts come first. What is asked of it then passes by, so that a task holds one shard and no group.
+    rows = counts.select("shard", F.lit(0).cast("bigint").alias("block"), "grams", "n").unionByName(
+        asks.select("shard", "block", "grams", F.lit(None).cast("binary").alias("n")))
+    return map_batches(rows.repartition("shard").sortWithinPartitions("shard", F.col("n").isNull()), price,
+                       "block bigint, grams binary, bits binary")
 
 
 def half(text: Column) -> Column:
@@ -255,9 +300,9 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
              lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
     """One row per document: key, id, lang, n_chars, bits, distance, limit, good.
 
-    ``trusted`` holds the ids of trusted documents in column ``id``. A language's
-    limit is at least that of all, as its trusted texts may be few. Texts without characters, and all
-    texts if none is trusted, are good.
+    ``trusted`` holds the ids of trusted documents in column ``id``. A language's limit comes
+    from its own trusted texts; where they are fewer than ``ENOUGH``, it is at least that of all
+    texts. Texts without characters, and all texts if none is trusted, are good.
     """
     texts = keyed(docs).select(
         "key", F.col(f"row.`{id_col}`").alias("id"), F.col(f"row.`{lang_col}`").alias("lang"), F.col(f"row.`{text_col}`").alias("text"))
@@ -281,11 +326,12 @@ def classify(docs: DataFrame, trusted: DataFrame, text_col: str = "text", id_col
             "distance", distance).drop("of", "in", "usual", "usual_of_all")
 
     far = saved(measured(known), "trusted")
-    limits = far.groupBy("lang").agg(F.percentile_approx("distance", quantile, 100_000).alias("own")).withColumnRenamed("lang", "of")
+    limits = far.groupBy("lang").agg(
+        F.percentile_approx("distance", quantile, 100_000).alias("own"), F.count(F.lit(1)).alias("texts")).withColumnRenamed("lang", "of")
     limit_of_all = far.agg(F.percentile_approx("distance", quantile, 100_000).alias("common"))
     return measured(scores).join(F.broadcast(limit_of_all)).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
-        "limit", MARGIN * F.greatest("own", "common")).withColumn(
-        "good", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).drop("of", "own", "common", "half")
+        "limit", MARGIN * F.when(F.col("texts") >= ENOUGH, F.col("own")).otherwise(F.greatest("own", "common"))).withColumn(
+        "good", F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).drop("of", "own", "texts", "common", "half")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
