@@ -156,27 +156,28 @@ def encoded(texts: DataFrame) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, text in chunks(batch):
-                numbers, words = Ids(), text.translate(FOLD).replace(b"\n", b" \n ").split(b" ")
-                ids = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint32, count=len(words))
-                yield pd.DataFrame({"lang": [lang], "words": [b" ".join(list(numbers)[END + 1 :])], "ids": [ids[ids != NOTHING].tobytes()]})
+        for lang, text in chunks(batches):
+            numbers, words = Ids(), text.translate(FOLD).replace(b"\n", b" \n ").split(b" ")
+            ids = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint32, count=len(words))
+            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(list(numbers)[END + 1 :])], "ids": [ids[ids != NOTHING].tobytes()]})
 
     return map_batches(texts, encode, "lang string, words binary, ids binary")
 
 
-def chunks(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
-    """The texts of each language, joined up to ``CHUNK`` bytes; a longer text comes alone and whole."""
-    for lang, texts in batch.groupby("lang")["text"]:
-        some, size = [], 0
-        for text in texts:
-            some.append((text or "").encode("utf-8", "surrogatepass"))
-            size += len(some[-1])
-            if size >= CHUNK:
-                yield lang, b"\n".join(some)
-                some, size = [], 0
-        if some:
-            yield lang, b"\n".join(some)
+def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language, joined up to ``CHUNK`` bytes; a longer text comes whole."""
+    held, sizes = {}, Counter()
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            some = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+            held.setdefault(lang, []).extend(some)
+            sizes[lang] += sum(map(len, some))
+        while sizes and (max(sizes.values()) >= CHUNK or sizes.total() >= 4 * CHUNK):
+            lang = max(sizes, key=sizes.get)
+            del sizes[lang]
+            yield lang, b"\n".join(held.pop(lang))
+    for lang, some in held.items():
+        yield lang, b"\n".join(some)
 
 
 def sorted_runs(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ WINDOW, END = 4096, 2
 #: Lengths are counted in steps of so many tokens.
 STEP = 16
 #: Words whose ids a worker remembers; the ids do not depend on it.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Letters whose small forms and bytes are plain, and marks that the tokenizer keeps together; not the apostrophe.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")

@@ -11,6 +11,7 @@ so the rest of the text cannot hold any.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ from seekframe.llm.rows import map_batches, table
 from seekframe.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A mail address is found by its host; its name goes left from there, so that long texts are read once.
+HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+NAME = frozenset(string.ascii_letters + string.digits + "._%+-")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -50,11 +53,24 @@ def passes_luhn(number: str) -> bool:
     return (sum(doubled) + sum(int(d) for d in number[::-2])) % 10 == 0
 
 
+def addresses(text: str) -> list[Span]:
+    """All mail addresses; a name does not reach into the address before it."""
+    found, last = [], 0
+    for host in HOST.finditer(text):
+        start = host.start()
+        while start > last and text[start - 1] in NAME:
+            start -= 1
+        if start < host.start():
+            found.append(("email", start, host.end()))
+            last = host.end()
+    return found
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of well-formed data, by kind and start; matches that fail a kind's rule are dropped."""
     found: list[Span] = []
     if "@" in text:
-        found += [("email", m.start(), m.end()) for m in EMAIL.finditer(text)]
+        found += addresses(text)
     if DIGIT.search(text):
         found += [("ip", m.start(), m.end()) for m in IP.finditer(text)
                   if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
@@ -174,10 +190,14 @@ def scan(docs: DataFrame, tagger: Tagger, text_col: str = "text", id_col: str =
             known = [pattern_spans(t) for t in texts]
             likely = []
             for text, have, seen in zip(texts, known, tagged_spans(texts, tagger), strict=True):
+                taken = np.zeros(len(text) + 1, dtype=np.int64)
+                for _, a, b in have:
+                    taken[a:b] = 1
+                before = np.concatenate([[0], np.cumsum(taken)])
                 likely.append(sorted(
                     ((k, a, b) for k, a, b in seen
                      if b - a >= LEAST_LENGTH and len(digits(text[a:b])) + 6 * text.count("@", a, b) >= LEAST_DIGITS
-                     and not any(a < e and s < b for _, s, e in have)), key=lambda s: (KINDS.index(s[0]), s[1])))
+                     and before[a] == before[b]), key=lambda s: (KINDS.index(s[0]), s[1])))
             yield batch.assign(known=known, likely=likely)
 
     kind, spans = docs.schema[id_col].dataType.simpleString(), "array<struct<kind:string,start:bigint,end:bigint>>"

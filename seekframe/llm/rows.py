@@ -19,7 +19,8 @@ SPACES = r"\x20\x09-\x0D"
 #: Bits in the filter that :func:`select_rows` broadcasts: 8 MB however many rows there are.
 FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
-
+#: Bytes of rows that a Python worker reads at once; a longer row comes alone.
+BATCH_BYTES = 4 << 20
 
 _made: list[str] = []
 
@@ -148,7 +149,11 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
-    """``df.mapInPandas`` with this package sent to the executors, which may not have it installed."""
+    """``df.mapInPandas`` with this package sent to the executors, which may not have it installed.
+
+    Texts differ in length by orders of magnitude, so the session's batches are bounded by bytes and not by rows alone.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context = df.sparkSession.sparkContext
     if not getattr(context, "_seekframe_sent", False):
         package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -42,7 +42,9 @@ WINDOW = 20
 #: Candidates that are no secrets: words, numbers and rules of one sign.
 ALLOWED = (r"^[A-Za-z_=/+-]+$", r"^[0-9_=/+-]+$")
 #: Words of placeholders; each clears the part of a candidate between the nearest / or = on both sides.
-HARMLESS = r"(?i)example|sample|placeholder|dummy|changeme|x{6,}"
+HARMLESS = r"(?i:example|sample|placeholder|dummy|changeme|x{6,})"
+#: What words in a path leave nothing of: letters with a digit or two behind them, and the signs between.
+PATH_WORDS = r"[A-Za-z]+[0-9]{0,2}(?![A-Za-z0-9])|[/_=+-]+"
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
 
@@ -85,7 +87,7 @@ def dense_range(value: Column, cls: CharClass, window: int = WINDOW) -> Column:
     Each step adds one character and removes one, and changes that sum by their terms alone.
     """
     least_repeats = window * (F.log2(F.lit(float(window))) - cls.least_bits)
-    codes = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.instr(F.lit(cls.alphabet), F.substr(value, i, F.lit(1))))
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(cls.alphabet), c))
     moves = bound(codes, lambda c: F.transform(c, lambda code, i: F.struct(
         (i + 1).alias("end"), code.alias("enters"), F.get(c, i - window).alias("leaves"))))
 
@@ -117,11 +119,19 @@ def dense_range(value: Column, cls: CharClass, window: int = WINDOW) -> Column:
 
 def beside_harmless(span: Column) -> Column:
     """The span as an array of what is left of it without the parts that hold a harmless word."""
-    part = f"[^/=]*(?:{HARMLESS})[^/=]*"
-    rest = F.transform(pattern_spans(span["value"], f"(?<![^/=])(?:(?!{part})(?:[^/=]*[/=]|[^/=]+$))+", 0, WINDOW, "", 0), lambda s: F.struct(
-        (span["start"] + s["start"]).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"),
-        (span["start"] + s["end"]).alias("end"), s["value"].alias("value")))
-    return F.when(F.regexp_like(span["value"], F.lit(HARMLESS)), rest).otherwise(F.array(span))
+    value = span["value"]
+
+    def between(harmless: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(harmless, lambda s: s["end"] + 1))
+        ends = F.concat(F.transform(harmless, lambda s: s["start"]), F.array(F.length(value).cast("bigint")))
+        return F.filter(F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda s: F.struct(
+            (span["start"] + s["a"]).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"),
+            (span["start"] + s["b"]).alias("end"),
+            F.substr(value, (s["a"] + 1).cast("int"), F.greatest(s["b"] - s["a"], F.lit(0)).cast("int")).alias("value"))),
+            lambda s: F.length(s["value"]) >= WINDOW)
+
+    parts = pattern_spans(value, f"(?<![^/=])[^/=]*?{HARMLESS}[^/=]*", 0, 0, "", 0)
+    return F.when(F.regexp_like(value, F.lit(HARMLESS)), bound(parts, between)).otherwise(F.array(span))
 
 
 def entropy_spans(text: Column, cls: CharClass, rank: int, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -131,6 +141,8 @@ def entropy_spans(text: Column, cls: CharClass, rank: int, allowed: tuple[str, .
     if harmless:
         candidates = F.filter(candidates, lambda s: ~F.regexp_like(s["value"], F.lit(harmless)))
 
+    candidates = F.filter(candidates, lambda s: F.regexp_replace(s["value"], PATH_WORDS, "") != "")
+
     def narrowed(span: Column) -> Column:
         return bound(dense_range(span["value"], cls), lambda dense: F.when(dense.isNotNull(), F.struct(
             (span["start"] + dense["first"]).alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"),
