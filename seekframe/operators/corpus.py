@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.functions import text as T
+from seekframe.sources.tables import DOC_KEY
 
 TEXT_FIELDS = ("title", "body")
 
@@ -35,6 +36,22 @@ def token_table(docs: DataFrame, fields=TEXT_FIELDS, keep=("index_name", "doc_ty
     )
 
 
+def refresh_tokens(tokens: DataFrame, changes: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+    """A token table after the merged ``changes`` of a write log, equal to one built anew.
+
+    Only texts that the log wrote are tokenised. Rows of removed documents and of written
+    texts go; an update of a document that the table does not know adds nothing. Doing it again changes nothing.
+    """
+    written = F.explode(F.array(*[F.struct(
+        F.lit(f).alias("field"), F.col(f).isNotNull().alias("written"), F.col(f"{f}.val").alias("text")) for f in fields])).alias("w")
+    key = [*DOC_KEY, "field"]
+    touched = changes.select(*DOC_KEY, F.col("live.val").alias("live"), written).select(*DOC_KEY, "live", "w.*").where("written or not live")
+    made = touched.where("live").unionByName(touched.where("live is null").join(tokens.select(*key), key, "left_semi"))
+    new = made.withColumn("tokens", T.tokens(F.col("text"))).withColumn("n_tokens", F.size("tokens").cast("int"))
+    return tokens.join(touched.select(*key), key, "left_anti").select(*key, "tokens", "n_tokens").unionByName(
+        new.select(*key, "tokens", "n_tokens"))
+
+
 def count_by_index_and_type(docs: DataFrame) -> DataFrame:
     """Documents per (collection, document type)."""
     return docs.groupBy("index_name", "doc_type").agg(F.count(F.lit(1)).alias("n_docs"))

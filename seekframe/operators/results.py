@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-# Whole doubles inside the range of bigint are exact there.
-_LONG_LIMIT = float(2**63)
-
 # Timestamps in JSON documents: ISO-8601 in UTC, to the microsecond.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -37,18 +36,20 @@ def typed_projection(df: DataFrame, target: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def whole_number_json(c: Column) -> Column:
-    """A double as a JSON-ready variant: whole values become integers (900.0 -> 900).
+def number_json(c: Column) -> Column:
+    """A double as the text of a JSON number: whole values of any size as integers (900.0 as 900), null if it is none."""
+    finite = ~F.isnan(c) & (F.abs(c) != float("inf"))
+    return F.when(finite & (c % 1 == 0), F.format_string("%.0f", c)).when(finite, c.cast("string"))
 
-    Both branches are variants, so Spark does not widen the integer back to a
-    double when it unifies the two sides.
-    """
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(_LONG_LIMIT))
-    return F.when(c.isNull(), F.lit(None).cast("variant")).when(
-        whole, c.cast("bigint").cast("variant")
-    ).otherwise(c.cast("variant"))
 
+def json_document(fields: dict[str, Column], numbers: dict[str, Column] | None = None) -> Column:
+    """Render named columns as one JSON object string; nulls are left out.
 
-def json_document(fields: dict[str, Column]) -> Column:
-    """Render named columns as one JSON object string."""
-    return F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]), JSON_OPTIONS)
+    ``numbers`` are doubles, written by :func:`number_json`.
+    """
+    text = F.to_json(F.struct(*[c.alias(n) for n, c in fields.items()]), JSON_OPTIONS)
+    for name, c in (numbers or {}).items():
+        start = F.substring(text, F.lit(1), F.length(text) - 1)
+        entry = F.concat(F.when(text != "{}", ",").otherwise(""), F.lit(f"{json.dumps(name)}:"), number_json(c))
+        text = F.coalesce(F.concat(start, entry, F.lit("}")), text)
+    return text

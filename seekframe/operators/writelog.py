@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.functions.documents import json_object
-from seekframe.sources.tables import DOC_COLUMNS, DOC_KEY
+from seekframe.sources.tables import DOC_COLUMNS, DOC_FIELDS, DOC_KEY
 
 VALID_ACTIONS = ("index", "update", "delete")
 # Scalar fields of a document and their Spark types.
@@ -214,9 +214,53 @@ def materialize(state: DataFrame) -> DataFrame:
     )
 
 
+def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The collection after merged ``changes``, one state row per key that a log touches.
+
+    Stored documents are joined to the changes and keep every field that no change touched;
+    they are neither sorted into events nor aggregated, and where the changes are small enough
+    to be broadcast they stay where they are. Created documents come from the changes alone.
+    """
+    stored = docs.select(*DOC_KEY, F.struct(*DOC_COLUMNS).alias("_doc")).join(changes, DOC_KEY, "left")
+
+    def field(name: str, old: Column) -> Column:
+        return F.when(F.col(name).isNotNull(), F.col(f"{name}.val")).otherwise(old)
+
+    author = F.when(~field("author_null", F.col("_doc.author").isNull()), F.struct(
+        *[field(f"author_{p}", F.col(f"_doc.author.{p}")).alias(p) for p in AUTHOR_PARTS]))
+    values = {k: F.col(k) for k in DOC_KEY} | {f: field(f, F.col(f"_doc.{f}")) for f in SCALAR_FIELDS} | {"author": author}
+    kept = stored.where(F.coalesce(F.col("live.val"), F.lit(True))).select(*[values[c].alias(c) for c in DOC_COLUMNS])
+    return kept.unionByName(materialize(changes.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti")))
+
+
 def apply_log(docs: DataFrame, ops: DataFrame) -> DataFrame:
     """The collection after replaying the log onto ``docs`` in issue order."""
-    return materialize(merge_events(document_events(docs).unionByName(line_events(ops))))
+    return apply_changes(docs, merge_events(line_events(ops)))
+
+
+def differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(key, change, changed_fields) for every document that differs between two states of a collection.
+
+    ``change`` is added, removed or changed. Values compare exactly, and two nulls are equal;
+    an author without a name and a country counts as none.
+    """
+    def side(docs: DataFrame, name: str) -> DataFrame:
+        author = F.when(F.coalesce(*[F.col(f"author.{p}") for p in AUTHOR_PARTS]).isNotNull(), F.col("author"))
+        return docs.withColumn("author", author).select(*DOC_KEY, F.struct(*DOC_FIELDS).alias(name))
+
+    both = side(earlier, "old").join(side(later, "new"), DOC_KEY, "full")
+    fields = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")), F.lit(f)) for f in sorted(DOC_FIELDS)]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(fields) > 0, "changed")
+    return both.withColumn("change", change).where("change is not null").select(
+        *DOC_KEY, "change", F.when(F.col("change") == "changed", fields).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
+
+
+def log_differences(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """What a log adds to, removes from and changes in a collection; only documents that it names are compared."""
+    changes = merge_events(line_events(ops))
+    named = docs.join(changes.select(*DOC_KEY), DOC_KEY, "left_semi")
+    return differences(named, apply_changes(named, changes))
 
 
 def state_as_of(docs: DataFrame, ops: DataFrame, instant) -> DataFrame:

@@ -554,9 +554,8 @@ def json_results(spark: SparkSession, base_dir: str) -> DataFrame:
     doc = results.json_document({
         "doc_id": F.col("doc_id"),
         "title": F.col("title"),
-        "price": results.whole_number_json(F.col("price")),
         "views": F.col("views"),
-    })
+    }, {"price": F.col("price")})
     return docs.select("doc_id", doc.alias("json"))
 
 
@@ -569,14 +568,12 @@ def export_collection_json(spark: SparkSession, base_dir: str, out_dir: str | No
     docs = tables.documents(spark, base_dir)
     source = results.json_document({
         "title": F.col("title"), "body": F.col("body"), "lang": F.col("lang"), "status": F.col("status"),
-        "tags": F.col("tags"), "views": F.col("views"), "price": results.whole_number_json(F.col("price")),
+        "tags": F.col("tags"), "views": F.col("views"),
         "author": F.col("author"), "created_at": F.col("created_at"),
-    })
+    }, {"price": F.col("price")})
     out = out_dir or new_location(spark, "export_json")
-    envelope = F.to_json(F.struct(
-        F.col("index_name").alias("_index"), F.col("doc_type").alias("_type"), F.col("doc_id").alias("_id"),
-        F.parse_json(source).alias("_source"),
-    ))
+    place = F.to_json(F.struct(F.col("index_name").alias("_index"), F.col("doc_type").alias("_type"), F.col("doc_id").alias("_id")))
+    envelope = F.concat(F.substring(place, F.lit(1), F.length(place) - 1), F.lit(',"_source":'), source, F.lit("}"))
     docs.select(envelope.alias("value")).write.mode("errorifexists").text(out)
     back = spark.read.text(out)
     return back.select(

@@ -263,9 +263,10 @@ def save_auto_id(spark: SparkSession, base_dir: str, collection_dir: str | None
     """Append the log's id-less index lines under generated, rerun-stable ids.
 
     Ids are the largest stored id plus the line's rank in (batch_id, seq)
-    order: distinct, absent from the collection and the same on every run
+    order: distinct, absent from the snapshot and the same on every run
     over the same input. The new documents are appended to the collection
-    folder (a copy of the snapshot when none is given).
+    folder (a copy of the snapshot when none is given); those that an earlier
+    run appended are not appended again.
     """
     docs, ops = tables.documents(spark, base_dir), tables.write_log(spark, base_dir)
     lines = W.dedupe(
@@ -279,7 +280,11 @@ def save_auto_id(spark: SparkSession, base_dir: str, collection_dir: str | None
     target = collection_dir or new_location(spark, "collection")
     if collection_dir is None:
         docs.write.mode("errorifexists").partitionBy("index_name").parquet(target)
-    new_docs.write.mode("append").partitionBy("index_name").parquet(target)
+    missing = new_docs
+    if path_exists(spark, target):
+        there = spark.read.schema(docs.schema).parquet(target).where(F.col("doc_id") > top).select("doc_id")
+        missing = new_docs.join(there, "doc_id", "left_anti").select(*DOC_COLUMNS)
+    missing.write.mode("append").partitionBy("index_name").parquet(target)
     return new_docs
 
 

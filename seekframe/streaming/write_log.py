@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from seekframe.functions.documents import allow_repeated_keys
 from seekframe.operators import writelog as W
 from seekframe.session import is_written, path_exists
 from seekframe.sources.tables import WRITE_LOG_SCHEMA_DDL
@@ -48,6 +49,7 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
+    allow_repeated_keys(df.sparkSession)
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
