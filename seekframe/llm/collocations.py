@@ -7,9 +7,10 @@ out whole, as sorted runs. The runs of all tasks are dealt into ranges of phrase
 each range holds the phrases of some prefixes, and merged there; a frequent prefix spreads
 over several ranges.
 
-A phrase can only be frequent if the shorter phrases in it are. A filter of fixed size,
-built from the frequent phrases of one length, spares the next length all others. It only
-ever lets too much through, so every count stays exact.
+Most phrases are rare and need no place in a trie. A phrase can only be frequent if the
+shorter phrases in it are, and if its hash is: hashes of words and pairs are counted first,
+as plain sorted numbers. Filters of fixed size hold what may be frequent. They only ever let
+too much through, so every count stays exact.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ COVERED = 80
 #: What a phrase scores if its parts never occur apart is half of this.
 SCALE = 2_000_000
 #: Endings in a hash container, phrases in a task's trie and in the runs it writes, words that a task knows, and bytes read together.
-BURST, MOST_PHRASES, RUN, MOST_WORDS, CHUNK = 20_000, 1_000_000, 100_000, 500_000, 4_000_000
+BURST, MOST_PHRASES, RUN, MOST_WORDS, CHUNK = 20_000, 400_000, 100_000, 200_000, 4_000_000
 
 #: Capitals become small, tabs spaces, and all that ends a piece a line end.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
@@ -123,34 +124,95 @@ def phrase_hashes(words: list[np.ndarray], lang: str) -> np.ndarray:
     found = np.full(words[0].shape, xxhash.xxh64_intdigest(lang), dtype=np.uint64)
     for word in words:
         found = mixed(found * np.uint64(31) + word)
-    return found % np.uint64(FILTER_BITS)
+    return found
 
 
-def known(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the filter has a bit set at each place."""
+def known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the filter lets each hash through."""
+    places = hashes % np.uint64(FILTER_BITS)
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit set for each row (hash), in ``FILTER_BITS`` bits: 8 MB, however many there are."""
+    place = F.pmod(F.col("hash"), F.lit(FILTER_BITS))  # the number of bits is a power of two, so the sign does not matter
+    bitmaps = hashes.groupBy(F.floor(place / BITMAP_BITS).alias("bitmap")).agg(F.bitmap_construct_agg(place % BITMAP_BITS).alias("bits"))
+    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for row in bitmaps.collect():
+        start = row["bitmap"] * BITMAP_BITS // 8
+        found[start : start + BITMAP_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return found
+
+
 def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """One bit set for each phrase of rows (lang, phrase), in ``FILTER_BITS`` bits: 8 MB, however many there are."""
+    """The filter of the phrases in rows (lang, phrase), all of one length."""
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, phrases in batch.groupby("lang")["phrase"]:
                 words = np.array([[xxhash.xxh64_intdigest(w) for w in p.encode("utf-8", "surrogatepass").split(b" ")] for p in phrases], dtype=np.uint64)
-                yield pd.DataFrame({"place": phrase_hashes(list(words.T), lang).view(np.int64)})
+                yield pd.DataFrame({"hash": phrase_hashes(list(words.T), lang).view(np.int64)})
 
-    bitmaps = map_batches(frequent.select("lang", "phrase"), place, "place bigint").groupBy(
-        F.floor(F.col("place") / BITMAP_BITS).alias("bitmap")).agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bits"))
-    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in bitmaps.collect():
-        start = row["bitmap"] * BITMAP_BITS // 8
-        found[start : start + BITMAP_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return found
+    return hash_filter(map_batches(frequent.select("lang", "phrase"), read, "hash bigint"))
+
+
+def windows(lang: str, words: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of every phrase of ``length`` words in an encoded text."""
+    places = max(0, ids.size - length + 1)
+    inside = np.ones(places, dtype=bool)
+    for i in range(length):
+        inside &= ids[i : i + places] != END
+    at = np.flatnonzero(inside)
+    hashes = np.array([0, 0, *map(xxhash.xxh64_intdigest, words)], dtype=np.uint64)
+    return at, phrase_hashes([hashes[ids[at + i]] for i in range(length)], lang)
+
+
+def likely_phrases(texts: DataFrame, length: int, least: int) -> np.ndarray:
+    """The filter of the phrases in encoded texts whose hashes occur ``least`` times.
+
+    Hashes are counted in shards, each held by one task at a time as sorted numbers.
+    """
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, words, ids in batch.itertuples(index=False):
+                found, n = np.unique(windows(lang, words.split(b" "), np.frombuffer(ids, dtype=np.uint32), length)[1], return_counts=True)
+                shard = (found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+                there, first = np.unique(shard, return_index=True)
+                yield pd.DataFrame({
+                    "shard": there.astype(np.int32), "hashes": [x.tobytes() for x in np.split(found, first[1:])][: there.size],
+                    "n": [x.tobytes() for x in np.split(n.astype(np.uint32), first[1:])][: there.size]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def total(parts: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+            found, at = np.unique(np.frombuffer(b"".join(p[0] for p in parts), dtype=np.uint64), return_inverse=True)
+            return found, np.bincount(at, np.frombuffer(b"".join(p[1] for p in parts), dtype=np.uint32), found.size).astype(np.uint32)
+
+        def frequent(parts: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+            found, n = total(parts)
+            return pd.DataFrame({"hash": found[n >= least].view(np.int64)})
+
+        now, parts, size = None, [], 0
+        for batch in batches:
+            for shard, hashes, n in batch.itertuples(index=False):
+                if shard != now and parts:
+                    yield frequent(parts)
+                    parts, size = [], 0
+                now, size = shard, size + len(hashes)
+                parts.append((hashes, n))
+                if size > 2 * len(parts[0][0]) + CHUNK:  # what is held at most doubles before equal hashes are joined
+                    parts = [tuple(x.tobytes() for x in total(parts))]
+                    size = len(parts[0][0])
+        if parts:
+            yield frequent(parts)
+
+    partial = map_batches(texts, count, "shard int, hashes binary, n binary")
+    return hash_filter(map_batches(partial.repartition("shard").sortWithinPartitions("shard"), add, "hash bigint"))
 
 
 def encoded(texts: DataFrame) -> DataFrame:
-    """(lang, words, ids) from (lang, text): chunks of text as their distinct words and each word's number, from 2, in order.
+    """(lang, words, ids, n) from (lang, text): chunks of text as their distinct words and each word's number, from 2, in order.
 
     Texts are split once; every length of phrases is then counted from the numbers.
     """
@@ -159,9 +221,10 @@ def encoded(texts: DataFrame) -> DataFrame:
         for lang, text in chunks(batches):
             numbers, words = Ids(), text.translate(FOLD).replace(b"\n", b" \n ").split(b" ")
             ids = np.fromiter(map(numbers.__getitem__, words), dtype=np.uint32, count=len(words))
-            yield pd.DataFrame({"lang": [lang], "words": [b" ".join(list(numbers)[END + 1 :])], "ids": [ids[ids != NOTHING].tobytes()]})
+            yield pd.DataFrame({
+                "lang": [lang], "words": [b" ".join(list(numbers)[END + 1 :])], "ids": [ids[ids != NOTHING].tobytes()], "n": [int((ids > END).sum())]})
 
-    return map_batches(texts, encode, "lang string, words binary, ids binary")
+    return map_batches(texts, encode, "lang string, words binary, ids binary, n bigint")
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
@@ -180,12 +243,12 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(some)
 
 
-def sorted_runs(texts: DataFrame, length: int, shorter: np.ndarray | None = None) -> DataFrame:
+def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray, words_in_filter: int) -> DataFrame:
     """(lang, phrase, n): the phrases of ``length`` words in encoded texts, counted in part by each task.
 
-    ``shorter`` is the filter of the frequent phrases with one word less.
+    Only phrases whose runs of ``words_in_filter`` words all pass the filter ``likely`` are counted.
     """
-    allowed = None if shorter is None else texts.sparkSession.sparkContext.broadcast(shorter)
+    allowed = texts.sparkSession.sparkContext.broadcast(likely)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, tries = Ids(), {}
@@ -215,19 +278,11 @@ def sorted_runs(texts: DataFrame, length: int, shorter: np.ndarray | None = None
 
         for batch in batches:
             for lang, words, ids in batch.itertuples(index=False):
-                words, ids = words.split(b" ") if words else [], np.frombuffer(ids, dtype=np.uint32)
-                places = ids.size - length + 1
-                if places <= 0:
-                    continue
-                if allowed is not None:
-                    hashes = np.array([0, 0, *map(xxhash.xxh64_intdigest, words)], dtype=np.uint64)[ids]
-                    hit = known(allowed.value, phrase_hashes([hashes[i : i + places + 1] for i in range(length - 1)], lang))
-                    counted = hit[:-1] & hit[1:]
-                else:
-                    counted = np.ones(places, dtype=bool)
-                for i in range(length):
-                    counted &= ids[i : i + places] != END
-                at = np.flatnonzero(counted)
+                words, ids = words.split(b" "), np.frombuffer(ids, dtype=np.uint32)
+                passed = np.zeros(ids.size + length, dtype=bool)
+                at, hashes = windows(lang, words, ids, words_in_filter)
+                passed[at[known(allowed.value, hashes)]] = True
+                at = np.flatnonzero(np.logical_and.reduce([passed[i : i + ids.size] for i in range(length - words_in_filter + 1)]))
                 if not at.size:
                     continue
                 found = np.column_stack([ids[at + i] for i in range(length)])
@@ -255,15 +310,17 @@ def merged(runs: DataFrame) -> DataFrame:
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, a) for all phrases that occur ``least`` times, single words too, and (lang, n), the words of each language."""
     texts = saved(encoded(texts), "words")
-    found, totals, shorter = [], None, None
+    found, shorter = [], None
     for length in range(1, longest + 1):
-        runs = saved(sorted_runs(texts, length, shorter), f"runs-{length}")
-        if totals is None:
-            totals = saved(runs.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-        frequent = saved(merged(runs).where(F.col("n") >= least), f"phrases-{length}")
+        if length <= 2:
+            runs = sorted_runs(texts.drop("n"), length, likely_phrases(texts.drop("n"), length, least), length)
+        else:
+            runs = sorted_runs(texts.drop("n"), length, shorter, length - 1)
+        frequent = saved(merged(saved(runs, f"runs-{length}")).where(F.col("n") >= least), f"phrases-{length}")
         found.append(frequent.select("lang", F.lit(length).alias("words"), "phrase", F.col("n").alias("a")))
-        if length < longest:
+        if 2 <= length < longest:
             shorter = phrase_filter(frequent)
+    totals = texts.groupBy("lang").agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, found), totals
 
 
