@@ -8,8 +8,8 @@ each range holds the phrases of some prefixes, and merged there; a frequent pref
 over several ranges.
 
 Most phrases are rare and need no place in a trie. A phrase can only be frequent if the
-shorter phrases in it are, and if its hash is: hashes of words and pairs are counted first,
-as plain sorted numbers. Filters of fixed size hold what may be frequent. They only ever let
+shorter phrases in it are, and if its hash is: hashes are counted first, as plain sorted
+numbers. Filters of fixed size hold what may be frequent. They only ever let
 too much through, so every count stays exact.
 """
 
@@ -144,40 +144,37 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return found
 
 
-def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """The filter of the phrases in rows (lang, phrase), all of one length."""
+def windows(lang: str, words: list[bytes], ids: np.ndarray, length: int, shorter: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of every phrase of ``length`` words in an encoded text.
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, phrases in batch.groupby("lang")["phrase"]:
-                words = np.array([[xxhash.xxh64_intdigest(w) for w in p.encode("utf-8", "surrogatepass").split(b" ")] for p in phrases], dtype=np.uint64)
-                yield pd.DataFrame({"hash": phrase_hashes(list(words.T), lang).view(np.int64)})
-
-    return hash_filter(map_batches(frequent.select("lang", "phrase"), read, "hash bigint"))
-
-
-def windows(lang: str, words: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place and hash of every phrase of ``length`` words in an encoded text."""
+    With the filter ``shorter``, only those whose phrases of one word less both pass it.
+    """
     places = max(0, ids.size - length + 1)
     inside = np.ones(places, dtype=bool)
     for i in range(length):
         inside &= ids[i : i + places] != END
     at = np.flatnonzero(inside)
     hashes = np.array([0, 0, *map(xxhash.xxh64_intdigest, words)], dtype=np.uint64)
+    if shorter is not None:
+        for start in (0, 1):
+            at = at[known(shorter, phrase_hashes([hashes[ids[at + start + i]] for i in range(length - 1)], lang))]
     return at, phrase_hashes([hashes[ids[at + i]] for i in range(length)], lang)
 
 
-def likely_phrases(texts: DataFrame, length: int, least: int) -> np.ndarray:
+def likely_phrases(texts: DataFrame, length: int, least: int, shorter: np.ndarray | None) -> np.ndarray:
     """The filter of the phrases in encoded texts whose hashes occur ``least`` times.
 
-    Hashes are counted in shards, each held by one task at a time as sorted numbers.
+    Hashes are counted in shards, each held by one task at a time as sorted numbers. ``shorter``
+    is the same filter for phrases of one word less.
     """
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    allowed = None if shorter is None else texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, ids in batch.itertuples(index=False):
-                found, n = np.unique(windows(lang, words.split(b" "), np.frombuffer(ids, dtype=np.uint32), length)[1], return_counts=True)
+                found, n = np.unique(
+                    windows(lang, words.split(b" "), np.frombuffer(ids, dtype=np.uint32), length, allowed and allowed.value)[1], return_counts=True)
                 shard = (found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
                 there, first = np.unique(shard, return_index=True)
                 yield pd.DataFrame({
@@ -243,10 +240,10 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
         yield lang, b"\n".join(some)
 
 
-def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray, words_in_filter: int) -> DataFrame:
+def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray) -> DataFrame:
     """(lang, phrase, n): the phrases of ``length`` words in encoded texts, counted in part by each task.
 
-    Only phrases whose runs of ``words_in_filter`` words all pass the filter ``likely`` are counted.
+    Only phrases that pass the filter ``likely`` are counted.
     """
     allowed = texts.sparkSession.sparkContext.broadcast(likely)
 
@@ -279,10 +276,8 @@ def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray, words_in_filt
         for batch in batches:
             for lang, words, ids in batch.itertuples(index=False):
                 words, ids = words.split(b" "), np.frombuffer(ids, dtype=np.uint32)
-                passed = np.zeros(ids.size + length, dtype=bool)
-                at, hashes = windows(lang, words, ids, words_in_filter)
-                passed[at[known(allowed.value, hashes)]] = True
-                at = np.flatnonzero(np.logical_and.reduce([passed[i : i + ids.size] for i in range(length - words_in_filter + 1)]))
+                at, hashes = windows(lang, words, ids, length)
+                at = at[known(allowed.value, hashes)]
                 if not at.size:
                     continue
                 found = np.column_stack([ids[at + i] for i in range(length)])
@@ -310,16 +305,12 @@ def merged(runs: DataFrame) -> DataFrame:
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, a) for all phrases that occur ``least`` times, single words too, and (lang, n), the words of each language."""
     texts = saved(encoded(texts), "words")
-    found, shorter = [], None
+    found, likely = [], None
     for length in range(1, longest + 1):
-        if length <= 2:
-            runs = sorted_runs(texts.drop("n"), length, likely_phrases(texts.drop("n"), length, least), length)
-        else:
-            runs = sorted_runs(texts.drop("n"), length, shorter, length - 1)
-        frequent = saved(merged(saved(runs, f"runs-{length}")).where(F.col("n") >= least), f"phrases-{length}")
+        likely = likely_phrases(texts.drop("n"), length, least, likely)
+        runs = saved(sorted_runs(texts.drop("n"), length, likely), f"runs-{length}")
+        frequent = saved(merged(runs).where(F.col("n") >= least), f"phrases-{length}")
         found.append(frequent.select("lang", F.lit(length).alias("words"), "phrase", F.col("n").alias("a")))
-        if 2 <= length < longest:
-            shorter = phrase_filter(frequent)
     totals = texts.groupBy("lang").agg(F.sum("n").alias("n"))
     return reduce(DataFrame.unionByName, found), totals
 
