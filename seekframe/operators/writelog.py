@@ -217,11 +217,10 @@ def materialize(state: DataFrame) -> DataFrame:
 def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """The collection after merged ``changes``, one state row per key that a log touches.
 
-    Stored documents are joined to the changes and keep every field that no change touched;
-    they are neither sorted into events nor aggregated, and where the changes are small enough
-    to be broadcast they stay where they are. Created documents come from the changes alone.
+    Only the changes were aggregated. Stored documents are joined to them once and keep every
+    field that no change touched; created documents have all their fields from the changes.
     """
-    stored = docs.select(*DOC_KEY, F.struct(*DOC_COLUMNS).alias("_doc")).join(changes, DOC_KEY, "left")
+    both = docs.select(*DOC_KEY, F.struct(*DOC_FIELDS).alias("_doc")).join(changes, DOC_KEY, "full")
 
     def field(name: str, old: Column) -> Column:
         return F.when(F.col(name).isNotNull(), F.col(f"{name}.val")).otherwise(old)
@@ -229,8 +228,7 @@ def apply_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     author = F.when(~field("author_null", F.col("_doc.author").isNull()), F.struct(
         *[field(f"author_{p}", F.col(f"_doc.author.{p}")).alias(p) for p in AUTHOR_PARTS]))
     values = {k: F.col(k) for k in DOC_KEY} | {f: field(f, F.col(f"_doc.{f}")) for f in SCALAR_FIELDS} | {"author": author}
-    kept = stored.where(F.coalesce(F.col("live.val"), F.lit(True))).select(*[values[c].alias(c) for c in DOC_COLUMNS])
-    return kept.unionByName(materialize(changes.join(docs.select(*DOC_KEY), DOC_KEY, "left_anti")))
+    return both.where(F.coalesce(F.col("live.val"), F.col("_doc").isNotNull())).select(*[values[c].alias(c) for c in DOC_COLUMNS])
 
 
 def apply_log(docs: DataFrame, ops: DataFrame) -> DataFrame:

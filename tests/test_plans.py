@@ -38,12 +38,14 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "index_name" in p.split("PushedFilters:")[1].split("\n")[0]
 
 
-def test_replay_is_one_shuffle_on_the_key(spark, data_dir):
+def test_replay_moves_documents_and_log_once_each(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     df = W.apply_log(tables.documents(spark, base), tables.write_log(spark, base))
     p = plan(df)
     assert "Python" not in p
-    assert p.count("hashpartitioning(index_name") == 1
+    assert p.count("hashpartitioning(index_name") == 2
+    # Bodies of stored documents are joined, not aggregated: the aggregates stand above the log's scan alone.
+    assert p.count("Aggregate (") == 2
 
 
 def test_job_outputs_have_documented_columns(spark, data_dir):
