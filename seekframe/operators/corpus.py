@@ -36,6 +36,17 @@ def token_table(docs: DataFrame, fields=TEXT_FIELDS, keep=("index_name", "doc_ty
     )
 
 
+def token_frequencies(tokens: DataFrame) -> DataFrame:
+    """How many documents hold each token, per text field, over all collections."""
+    return tokens.select("field", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("field", "token").agg(
+        F.count(F.lit(1)).alias("df"))
+
+
+def token_lengths(tokens: DataFrame) -> DataFrame:
+    """Number and mean length of the texts with at least one token, per text field."""
+    return tokens.where("n_tokens > 0").groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("n_tokens").alias("avg_len"))
+
+
 def refresh_tokens(tokens: DataFrame, changes: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     """A token table after the merged ``changes`` of a write log, equal to one built anew.
 

@@ -60,6 +60,19 @@ def corpus_stats(df: DataFrame, needs, extra: dict | None = None) -> dict:
     return stats
 
 
+def saved_stats(frequencies: DataFrame, lengths: DataFrame, needs) -> dict:
+    """The statistics of :func:`corpus_stats` from saved tables (see ``corpus.token_frequencies`` and ``corpus.token_lengths``)."""
+    fields = needs.fields()
+    stats = {r["field"]: {"n_docs": r["n_docs"], "avg_len": r["avg_len"], "df": {}}
+             for r in lengths.where(F.col("field").isin(fields)).collect()}
+    # One row per word of the query.
+    for f in fields:
+        words = sorted(t for name, t in needs.terms if name == f)
+        for r in frequencies.where((F.col("field") == f) & F.col("token").isin(words)).collect():
+            stats[f]["df"][r["token"]] = r["df"]
+    return stats
+
+
 def idf(n_docs: int, df: int) -> float:
     return math.log(1.0 + (n_docs - df + 0.5) / (df + 0.5))
 

@@ -94,6 +94,10 @@ class SearchRequest:
     Either ``query`` (three condition lists) or ``predicate`` (a caller-written
     Spark SQL predicate or ``Column``, which replaces the condition lists) is
     given. ``value`` is the shared value of conditions that carry none.
+
+    ``after`` reads on from a hit: a dict of that hit's sort fields and key
+    columns. Only hits that come later in a sorted search are then found, so the
+    next page costs the same however deep it lies.
     """
 
     query: C.BoolQuery | None = None
@@ -104,6 +108,7 @@ class SearchRequest:
     orders: tuple = ()
     page: Page | None = None
     highlight: Highlight | None = None
+    after: dict | None = None
 
 
 @dataclass
@@ -119,20 +124,29 @@ class SearchResult:
     known_total: int | None = None
     highlight: Highlight | None = None
     query: C.BoolQuery | None = None
+    # Which documents are hits, their scores and their sort keys, as columns of the searched table.
+    matches: Column | None = None
+    score: Column | None = None
+    keys: tuple = ()
 
-    def highlighted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` of this search with the request's highlighting, if it asks for any.
+    def tagged_field(self) -> tuple[str, Column] | None:
+        """The column that highlighting replaces or adds, and its value.
 
         A caller-written predicate names no words, so its texts stay as they are.
         """
         h = self.highlight
         if h is None:
-            return rows
+            return None
         tagged = T.highlight(F.col(h.field), C.matched_tokens(self.query or C.BoolQuery(), h.field), h.pre_tag, h.post_tag)
         outer, _, inner = h.field.partition(".")
         if h.into is None and inner:
-            return rows.withColumn(outer, F.col(outer).withField(inner, tagged))
-        return rows.withColumn(h.into or h.field, tagged)
+            return outer, F.col(outer).withField(inner, tagged)
+        return h.into or h.field, tagged
+
+    def highlighted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this search with the request's highlighting, if it asks for any."""
+        field = self.tagged_field()
+        return rows if field is None else rows.withColumn(*field)
 
     def page_rows(self) -> DataFrame:
         """The requested page, highlighted, with ``rank`` = 1-based place in the full order."""
@@ -143,6 +157,23 @@ class SearchResult:
         w = Window.orderBy(*self.order)
         return self.highlighted(top.withColumn("rank", (F.row_number().over(w) + F.lit(self.offset)).cast("int")))
 
+    def page_with_total(self) -> DataFrame:
+        """The requested page with ``rank`` and ``total_hits``, from one pass over the documents.
+
+        The hits of each scan task are counted and ranked together; what is left to
+        merge is one page per task. Select few columns: those of all hits are shuffled.
+        """
+        task = Window.partitionBy("_task")
+        first = (
+            self.hits.withColumn("_task", F.spark_partition_id())
+            .withColumns({"_hits": F.count(F.lit(1)).over(task), "_place": F.row_number().over(task.orderBy(*self.order))})
+            .where(F.col("_place") <= self.offset + self.size)
+        )
+        total = F.sum(F.when(F.col("_place") == 1, F.col("_hits"))).over(Window.partitionBy())
+        ranked = first.withColumns({"total_hits": total, "rank": F.row_number().over(Window.orderBy(*self.order))})
+        page = ranked.where(F.col("rank").between(self.offset + 1, self.offset + self.size))
+        return self.highlighted(page.drop("_task", "_hits", "_place"))
+
     def total(self) -> int:
         """Number of hits before paging (a distributed count, or the one taken
         while the ranking statistics were computed)."""
@@ -162,11 +193,11 @@ class SearchResult:
         )
 
 
-def sort_columns(coll: Collection, orders) -> list[Column]:
-    """Sort expressions for the request's keys, ending with the document key.
+def sort_keys(coll: Collection, orders) -> list[tuple[str, Column, bool]]:
+    """Field, value and direction (True for descending) of the request's sort keys, ending with the document key.
 
     Keys with no name are skipped. An array field sorts by its least element
-    ascending and its greatest descending; missing values go last either way.
+    ascending and its greatest descending.
     """
     out = []
     for key in orders:
@@ -175,8 +206,42 @@ def sort_columns(coll: Collection, orders) -> list[Column]:
         c = F.col(key.name)
         if _is_array(coll, key.name):
             c = F.array_max(c) if key.descending else F.array_min(c)
-        out.append(c.desc_nulls_last() if key.descending else c.asc_nulls_last())
-    return out + [F.col(k).asc_nulls_last() for k in _key_order(coll)]
+        out.append((key.name, c, key.descending))
+    return out + [(k, F.col(k), False) for k in _key_order(coll)]
+
+
+def _in_order(keys) -> list[Column]:
+    """Sort expressions; missing values go last either way."""
+    return [c.desc_nulls_last() if descending else c.asc_nulls_last() for _, c, descending in keys]
+
+
+def sort_columns(coll: Collection, orders) -> list[Column]:
+    """Sort expressions for the request's keys, ending with the document key."""
+    return _in_order(sort_keys(coll, orders))
+
+
+def follows(keys, last: dict) -> Column:
+    """Whether a document comes after the hit ``last`` in the order of ``keys``.
+
+    ``last`` holds the hit's stored values. Keys that it does not name are left out of the comparison,
+    so it should name the document key too. No document needs to have these values any more.
+    """
+    found, same, first = F.lit(False), F.lit(True), None
+    for name, c, descending in keys:
+        if name not in last:
+            continue
+        value = last[name]
+        if isinstance(value, (list, tuple)):
+            value = (max if descending else min)((v for v in value if v is not None), default=None)
+        wanted = F.lit(value)
+        later = F.lit(False) if value is None else c.isNull() | ((c < wanted) if descending else (c > wanted))
+        found, same = found | (same & later), same & c.eqNullSafe(wanted)
+        if first is None:
+            # Said once more for the first key alone, which the scan can use to skip row groups.
+            first = c.isNull() if value is None else c.isNull() | ((c <= wanted) if descending else (c >= wanted))
+    if first is None:
+        raise C.RequestError("reading on needs the sort fields of the last hit")
+    return first & F.coalesce(found, F.lit(False))
 
 
 def _is_array(coll: Collection, name: str) -> bool:
@@ -199,9 +264,10 @@ def targets(coll: Collection, req: SearchRequest) -> Collection:
     return scan_doc_types(coll, list(req.doc_types or ()))
 
 
-def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) -> SearchResult:
+def search(coll: Collection, req: SearchRequest, ranked: bool | None = None, stats: dict | None = None) -> SearchResult:
     """Plan one search. ``ranked`` forces (or skips) BM25 scores; by default
-    scores are computed only when the request has no sort key."""
+    scores are computed only when the request has no sort key. ``stats`` are saved
+    statistics of the collection (see ``ranking.saved_stats``), which spare the pass that gathers them."""
     coll = targets(coll, req)
     if req.highlight is not None and not coll.is_text(req.highlight.field):
         raise C.RequestError(f"{req.highlight.field!r} is no text field, so it has no words to highlight")
@@ -222,48 +288,82 @@ def search(coll: Collection, req: SearchRequest, ranked: bool | None = None) ->
             pred, score = F.lit(True), F.lit(1.0)
         else:
             query = C.fill_shared_value(req.query, req.value)
-            stats = None
             if ranked:
-                # One pass gives the corpus statistics and the hit count.
                 needs = C.ScoreNeeds()
                 plain_pred, _ = C.compile_bool(C.Compiler(coll, None, needs), query)
-                stats = corpus_stats(df, needs, {"hits": F.count(F.when(plain_pred, F.lit(1)))})
-                known_total = stats["extra"]["hits"]
+                if stats is None:
+                    # One pass gives the corpus statistics and the hit count.
+                    stats = corpus_stats(df, needs, {"hits": F.count(F.when(plain_pred, F.lit(1)))})
+                    known_total = stats["extra"]["hits"]
             if ranked and needs.terms:
                 # Tokenise each scored field once per row; the score reads the
                 # saved array many times (term counts, lengths).
                 df = T.with_tokens(df, needs.fields())
                 coll = coll.with_df(df)
-            pred, score = C.compile_bool(C.Compiler(coll, stats), query)
+            pred, score = C.compile_bool(C.Compiler(coll, stats if ranked else None), query)
             if not ranked:
                 score = F.lit(None).cast("double")
-    aside = [T.token_column(f) for f in coll.text_fields]
-    hits = df.filter(pred).withColumn("_score", score.cast("double")).drop(*aside)
     if named_orders:
-        order = sort_columns(coll, named_orders)
+        keys = sort_keys(coll, named_orders)
     else:
-        order = [F.round(F.col("_score"), 6).desc_nulls_last()] + [
-            F.col(k).asc_nulls_last() for k in _key_order(coll)
-        ]
+        keys = [("_score", F.round(F.col("_score"), 6), True), *sort_keys(coll, ())]
+    if req.after is not None:
+        if not named_orders:
+            raise C.RequestError("only a sorted search can be read on from a hit")
+        pred, known_total = pred & follows(keys, req.after), None
+    score = score.cast("double")
+    aside = [T.token_column(f) for f in coll.text_fields]
+    hits = df.filter(pred).withColumn("_score", score).drop(*aside)
     page = req.page if req.page is not None and req.page.enable else None
     if page is not None:
         offset, size = page.offset(), page.size()
     else:
         offset, size = 0, DEFAULT_RESULT_SIZE
-    return SearchResult(hits, order, offset, size, page is not None, page, known_total,
-                        req.highlight, query)
+    return SearchResult(hits, _in_order(keys), offset, size, page is not None, page, known_total,
+                        req.highlight, query, pred, score, tuple(keys))
+
+
+def _targeted(coll: Collection, req: SearchRequest) -> Column:
+    """Whether a document lies in the collections and types that a request names."""
+    inside = F.lit(True)
+    for column, names in ((coll.index_column, req.index_names), (coll.type_column, req.doc_types)):
+        if names:
+            inside = inside & F.coalesce(F.col(column).isin(sorted(set(names))), F.lit(False))
+    return inside
 
 
 def multi_search(coll: Collection, requests: list[SearchRequest]) -> DataFrame:
     """Run several requests; every page is kept, tagged with ``request`` (1-based).
 
-    Each request plans its own top-k; the pages are unioned, with no
-    de-duplication across requests.
+    All pages come from one scan: a document is tagged with each request that it
+    matches, every task keeps its first hits per request, and only those are
+    merged. A request without a sort key adds the pass that gathers its statistics.
     """
-    out = None
-    for i, req in enumerate(requests, start=1):
-        page = search(coll, req).page_rows().withColumn("request", F.lit(i))
-        out = page if out is None else out.unionByName(page, allowMissingColumns=True)
-    if out is None:
+    if not requests:
         raise C.RequestError("multi_search needs at least one request")
-    return out
+    coll = coll.with_df(T.with_tokens(coll.df, [f for f in coll.text_fields if _has_field(coll, f)]))
+    results = [search(coll, req) for req in requests]
+    number = F.col("request")
+    tags = F.array(*[
+        F.struct(F.lit(i).alias("request"), F.when(_targeted(coll, req) & r.matches, r.score).alias("_score"),
+                 (_targeted(coll, req) & r.matches).alias("_hit"))
+        for i, (req, r) in enumerate(zip(requests, results, strict=True), start=1)])
+    hits = coll.df.select("*", F.inline(F.filter(tags, lambda t: t["_hit"]))).drop("_hit", *[T.token_column(f) for f in coll.text_fields])
+    # Requests sort by different fields: each has sort columns of its own, null for the hits of the others.
+    order = [c for i, r in enumerate(results, start=1) for c in _in_order((n, F.when(number == i, k), d) for n, k, d in r.keys)]
+    ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("request").orderBy(*order)))
+    pages = ranked.where(F.col("rank") <= max(r.offset + r.size for r in results))
+    wanted = F.lit(False)
+    for i, r in enumerate(results, start=1):
+        wanted = wanted | ((number == i) & F.col("rank").between(r.offset + 1, r.offset + r.size))
+    pages = pages.where(wanted)
+    for i, r in enumerate(results, start=1):
+        if r.highlight is not None:
+            name, tagged = r.tagged_field()
+            before = F.col(name) if name in pages.columns else F.lit(None)
+            pages = pages.withColumn(name, F.when(number == i, tagged).otherwise(before))
+    return pages
+
+
+def _has_field(coll: Collection, name: str) -> bool:
+    return name.partition(".")[0] in coll.df.columns

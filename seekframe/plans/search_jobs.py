@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from seekframe.functions import text as T
 from seekframe.operators import conditions as C
 from seekframe.operators import corpus, lookups, results
+from seekframe.operators.ranking import saved_stats
 from seekframe.operators.ranks import global_rank
 from seekframe.operators.search import (
     Highlight,
@@ -25,7 +26,7 @@ from seekframe.operators.search import (
     search,
     sort_columns,
 )
-from seekframe.session import new_location
+from seekframe.session import is_written, new_location
 from seekframe.sources import tables
 from seekframe.sources.collections import Collection, scan_collections, scan_doc_types
 
@@ -46,19 +47,43 @@ def _ids(coll: Collection, cond) -> DataFrame:
 # Ranked search
 
 
+FLAGSHIP_WORDS = "haith loost"
+FLAGSHIP_REQUEST = SearchRequest(
+    query=C.BoolQuery(must=(C.match("body", FLAGSHIP_WORDS),), must_not=(C.term("status", "draft"),)),
+    page=Page(1, 5),
+)
+
+
 def flagship_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five bodies most relevant to 'haith loost' that are not drafts, with the hit total."""
-    req = SearchRequest(
-        query=C.BoolQuery(must=(C.match("body", "haith loost"),), must_not=(C.term("status", "draft"),)),
-        page=Page(1, 5),
-    )
-    res = search(doc_collection(spark, base_dir), req)
+    res = search(doc_collection(spark, base_dir), FLAGSHIP_REQUEST)
     total = res.total()
     return res.page_rows().select(
         "rank", "doc_id", F.col("_score").alias("score"), F.lit(total).cast("bigint").alias("total_hits")
     )
 
 
+def search_with_token_index(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The flagship search on saved tokens: one pass over them, and no text is read.
+
+    The tokens are saved in ``folder`` with the frequency of each, unless an earlier search left them there.
+    """
+    folder = folder or new_location(spark, "searchable")
+    tokens, frequencies, lengths = (f"{folder}/{part}" for part in ("tokens", "frequencies", "lengths"))
+    if not is_written(spark, tokens):
+        table = corpus.token_table(tables.documents(spark, base_dir), keep=("index_name", "doc_type", "status"))
+        table.write.mode("overwrite").partitionBy("field").parquet(tokens)
+    saved = spark.read.parquet(tokens)
+    for part, made in ((frequencies, corpus.token_frequencies), (lengths, corpus.token_lengths)):
+        if not is_written(spark, part):
+            made(saved).write.mode("overwrite").parquet(part)
+    bodies = saved.where("field = 'body'").withColumnRenamed("tokens", T.token_column("body"))
+    needs = C.ScoreNeeds({("body", word) for word in T.query_tokens(FLAGSHIP_WORDS)})
+    stats = saved_stats(spark.read.parquet(frequencies), spark.read.parquet(lengths), needs)
+    res = search(Collection(bodies), FLAGSHIP_REQUEST, stats=stats)
+    return res.page_with_total().select("rank", "doc_id", F.col("_score").alias("score"), "total_hits")
+
+
 def _bm25_sql(tokens: list[str], where: str) -> str:
     dfs = ", ".join(f"count(*) FILTER (WHERE list_contains(toks, '{t}')) AS df_{i}" for i, t in enumerate(tokens))
     terms = " + ".join(
@@ -299,6 +324,28 @@ WHERE (list_contains({TOKENS_TITLE}, 'track')
 """
 
 
+def nested_bool_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bodies with 'lill' that are English and much viewed, or published (so written) without 'track' in the title; no English 'bo...' texts."""
+    coll = doc_collection(spark, base_dir)
+    english = C.term("lang", "en")
+    viewed = C.BoolQuery(must=(english, C.range_("views", "1000#")))
+    published = C.BoolQuery(must=(C.Condition("status", "published", case_sensitive=True),), must_not=(C.match("title", "track"),))
+    query = C.BoolQuery(
+        must=(C.match("body", "lill"), C.BoolQuery(should=(viewed, published))),
+        must_not=(C.BoolQuery(must=(english, C.prefix("body", "bo"))),))
+    return coll.df.where(C.filter_predicate(coll, query)).select("doc_id")
+
+
+# The same groups as plain logic; a missing value fails its condition.
+NESTED_BOOL_QUERY_SQL = f"""
+SELECT doc_id FROM doc_snapshot
+WHERE list_contains({TOKENS_BODY}, 'lill')
+  AND ((coalesce(lower(lang) = 'en', false) AND coalesce(views > 1000, false))
+       OR (coalesce(status = 'published', false) AND NOT list_contains({TOKENS_TITLE}, 'track')))
+  AND NOT (coalesce(lower(lang) = 'en', false) AND len(list_filter({TOKENS_BODY}, lambda x: starts_with(x, 'bo'))) > 0)
+"""
+
+
 def match_all_override(spark: SparkSession, base_dir: str) -> DataFrame:
     """A match_all anywhere in the request returns every document with score 1.0."""
     req = SearchRequest(query=C.BoolQuery(must=(C.match("body", "lill"),), must_not=(C.match_all(),)))
@@ -402,8 +449,7 @@ def _boot_request(page: Page) -> SearchRequest:
 def hits_with_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page 2 (size 10) of the 'boot' hits by doc_id, each row with the total hit count."""
     res = search(doc_collection(spark, base_dir), _boot_request(Page(2, 10)))
-    total = res.total()
-    return res.page_rows().select("rank", "doc_id", F.lit(total).cast("bigint").alias("total_hits"))
+    return res.page_with_total().select("rank", "doc_id", "total_hits")
 
 
 # Ranks 11-20 of the boot hits by doc_id with the total.
@@ -452,6 +498,29 @@ UNION ALL SELECT 3, CAST(rank AS INTEGER), doc_id FROM r3 WHERE rank <= 4
 """
 
 
+def continue_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next 20 documents for two readers who each go on from the last hit they saw."""
+    order, page = (SortKey("lang"), SortKey("views", True), SortKey("doc_id")), Page(1, 20)
+    seen = [{"lang": "en", "views": 500, "doc_id": 7000000001500}, {"lang": "fr", "views": None, "doc_id": 7000000001500}]
+    requests = [SearchRequest(query=C.BoolQuery(must=(C.match_all(),)), orders=order, page=page, after=last) for last in seen]
+    return multi_search(doc_collection(spark, base_dir), requests).select(
+        F.col("request").alias("reader"), F.col("rank").alias("place"), "doc_id", "lang", "views")
+
+
+# What follows each reader's place, by the order's rules written out.
+CONTINUE_SEARCH_SQL = """
+WITH h AS (
+  SELECT 1 AS reader, doc_id, lang, views FROM doc_snapshot
+  WHERE lang IS NULL OR lang > 'en' OR (lang = 'en' AND (views IS NULL OR views < 500 OR (views = 500 AND doc_id > 7000000001500)))
+  UNION ALL
+  SELECT 2, doc_id, lang, views FROM doc_snapshot
+  WHERE lang IS NULL OR lang > 'fr' OR (lang = 'fr' AND views IS NULL AND doc_id > 7000000001500)),
+r AS (SELECT reader, CAST(row_number() OVER (PARTITION BY reader ORDER BY lang NULLS LAST, views DESC NULLS LAST, doc_id) AS INTEGER) AS place,
+             doc_id, lang, views FROM h)
+SELECT reader, place, doc_id, lang, views FROM r WHERE place <= 20
+"""
+
+
 def scroll_export(spark: SparkSession, base_dir: str, page_size: int = 1000) -> DataFrame:
     """All 'boot' hits by doc_id, cut into consecutive pages of ``page_size``.
 
@@ -634,6 +703,20 @@ FROM p JOIN doc_snapshot d ON d.doc_id = p.doc_id AND d.index_name = p.index_nam
 """
 
 
+def lookups_of_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged lookup that asked for the wiki page 7000000000001."""
+    log = tables.read_table(spark, base_dir, "get_requests")
+    asked = (F.col("index_name") == "wiki") & (F.col("doc_type").isNull() | (F.col("doc_type") == "page"))
+    return log.where(asked & F.array_contains("ids", F.lit(7000000000001))).select("request_id", "requested_at", F.size("ids").alias("n_ids"))
+
+
+# Lookups whose ids hold the page.
+LOOKUPS_OF_DOCUMENT_SQL = """
+SELECT request_id, requested_at, CAST(len(ids) AS INTEGER) AS n_ids FROM get_requests
+WHERE index_name = 'wiki' AND (doc_type IS NULL OR doc_type = 'page') AND list_contains(ids, 7000000000001)
+"""
+
+
 def get_log_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged lookup position that found no document."""
     log = tables.read_table(spark, base_dir, "get_requests")
