@@ -28,7 +28,7 @@ an associative, commutative and idempotent merge. Consequences:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seekframe.functions.documents import json_object
@@ -106,6 +106,31 @@ def failing_lines(ops: DataFrame) -> DataFrame:
     )
 
 
+def line_outcomes(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """What each distinct line did to the stored documents: the rule it breaks, or
+    created, replaced, updated, deleted or missing.
+
+    Whether a document lives depends on its last index or delete before the line. That is found per day
+    first and then within the day, so the lines of one busy document are spread over tasks.
+    """
+    lines = ops.withColumn("reason", line_reason(ops)).select(
+        *DOC_KEY, *LINE_KEY, "issued_at", "action", "reason", F.date_trunc("day", "issued_at").alias("day")).dropDuplicates(LINE_KEY)
+    sets = F.when(F.col("action") != "update", F.col("action") == "index")
+    order = ["issued_at", *LINE_KEY]
+    days = lines.where("reason is null").groupBy(*DOC_KEY, "day").agg(
+        F.max(F.when(sets.isNotNull(), F.struct(*order, sets.alias("live"))))["live"].alias("left"))
+    stored = docs.select(*DOC_KEY).distinct().withColumn("stored", F.lit(True))
+    earlier_days = Window.partitionBy(*DOC_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    mornings = days.join(stored, DOC_KEY, "left").select(
+        *DOC_KEY, "day", F.coalesce(F.last("left", True).over(earlier_days), "stored", F.lit(False)).alias("morning"))
+    earlier = Window.partitionBy(*DOC_KEY, "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    live = F.coalesce(F.last(sets, True).over(earlier), F.col("morning"))
+    done = F.when(F.col("action") == "index", F.when(live, "replaced").otherwise("created")).when(
+        ~live, "missing").when(F.col("action") == "update", "updated").otherwise("deleted")
+    judged = lines.where("reason is null").join(mornings, [*DOC_KEY, "day"]).select(*LINE_KEY, done.alias("outcome"))
+    return judged.unionByName(lines.where("reason is not null").select(*LINE_KEY, F.col("reason").alias("outcome")))
+
+
 # ---------------------------------------------------------------------------
 # Events
 

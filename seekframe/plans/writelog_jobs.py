@@ -56,6 +56,26 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+def write_log_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every line of the write log did to the collection."""
+    return W.line_outcomes(tables.documents(spark, base_dir), tables.write_log(spark, base_dir))
+
+
+# Each line judged by the last index or delete of its document before it.
+WRITE_LOG_OUTCOMES_SQL = f"""
+WITH bad AS ({VALIDATE_WRITE_LOG_SQL}),
+l AS (SELECT DISTINCT ON (batch_id, seq) * FROM doc_ops),
+v AS (SELECT *, last_value(CASE action WHEN 'index' THEN true WHEN 'delete' THEN false END IGNORE NULLS) OVER (
+        PARTITION BY index_name, doc_type, doc_id ORDER BY issued_at, batch_id, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS kept
+      FROM l ANTI JOIN bad USING (batch_id, seq)),
+j AS (SELECT batch_id, seq, action, coalesce(kept, EXISTS (SELECT 1 FROM doc_snapshot s WHERE s.index_name = v.index_name
+        AND s.doc_type = v.doc_type AND s.doc_id = v.doc_id)) AS live FROM v)
+SELECT batch_id, seq, CASE WHEN action = 'index' THEN CASE WHEN live THEN 'replaced' ELSE 'created' END
+                           WHEN NOT live THEN 'missing' WHEN action = 'update' THEN 'updated' ELSE 'deleted' END AS outcome FROM j
+UNION ALL SELECT batch_id, seq, reason FROM bad
+"""
+
+
 def dedupe_write_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log with each (batch_id, seq) line once, written to a new folder."""
     return save_state(spark, W.dedupe(tables.write_log(spark, base_dir)), "write_log_dedup", partition_by=None)
