@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from seekframe.functions.documents import allow_repeated_keys
 from seekframe.operators import writelog as W
-from seekframe.session import is_written, path_exists
+from seekframe.session import is_folder, is_written, path_exists
 from seekframe.sources.tables import WRITE_LOG_SCHEMA_DDL
 
 
@@ -36,13 +36,14 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     """The write log's Parquet files as a stream, in file order.
 
     ``path`` is a folder (or a glob of folders) of log files, or
-    ``folder/name.parquet`` to take only that file of a folder.
+    ``folder/name.parquet`` to take only that file of a folder. A folder may
+    be named ``name.parquet`` too, as Spark's own writers name a table.
     """
     reader = spark.readStream.schema(StructType.fromDDL(WRITE_LOG_SCHEMA_DDL))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
+    if name.endswith(".parquet") and not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from seekframe.operators import writelog as W
+from seekframe.plans import stream_jobs as SJ
 from seekframe.plans import writelog_jobs as WL
 from seekframe.sources.tables import DOC_COLUMNS, DOC_SCHEMA_DDL, WRITE_LOG_SCHEMA_DDL
 from seekframe.streaming import write_log as S
@@ -252,6 +253,13 @@ def test_stream_quarantine_adds_no_duplicates(spark):
     assert [(r["batch_id"], r["seq"], r["reason"]) for r in rows] == [(20, 0, "bad_action")]
 
 
+def test_stream_reads_a_log_saved_as_a_folder_of_parts(spark, frames, tmp_path):
+    _, ops = frames
+    ops.repartition(3).write.parquet(f"{tmp_path}/doc_ops.parquet")
+    got, want = (sorted(map(tuple, df.collect())) for df in (SJ.stream_quarantine_bad_ops(spark, str(tmp_path)), W.failing_lines(ops)))
+    assert got == want != []
+
+
 def test_hourly_counts_count_distinct_lines(spark, frames):
     _, ops = frames
     log_dir = tempfile.mkdtemp(prefix="log-")
