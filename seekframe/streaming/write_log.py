@@ -49,6 +49,11 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that a stream has written; none before its first micro-batch."""
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+
+
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     allow_repeated_keys(df.sparkSession)
     w = df.writeStream.option("checkpointLocation", checkpoint)
@@ -125,7 +130,7 @@ def start_quarantine(spark: SparkSession, log_path: str, work_dir: str, availabl
 
 
 def quarantined(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{work_dir}/quarantine").select("batch_id", "seq", "action", "doc_id", "reason")
+    return _written(spark, f"{work_dir}/quarantine", QUARANTINE_DDL).select("batch_id", "seq", "action", "doc_id", "reason")
 
 
 # ---------------------------------------------------------------------------
@@ -163,5 +168,5 @@ def start_hourly_counts(spark: SparkSession, log_path: str, work_dir: str, avail
 
 def latest_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Each group's latest count (from the last micro-batch that touched its hour)."""
-    rows = spark.read.schema(COUNTS_DDL).parquet(f"{work_dir}/counts")
+    rows = _written(spark, f"{work_dir}/counts", COUNTS_DDL)
     return rows.groupBy("window_start", "index_name", "action").agg(F.max_by("n_lines", "mb").alias("n_lines"))

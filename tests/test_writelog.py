@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
@@ -271,6 +272,20 @@ def test_hourly_counts_count_distinct_lines(spark, frames):
     assert total == len({(r[0], r[1]) for r in LOG})
 
 
+def test_hours_of_a_log_saved_as_a_folder_are_counted(spark, frames, tmp_path):
+    _, ops = frames
+    ops.repartition(3).write.parquet(f"{tmp_path}/doc_ops.parquet")
+    got = SJ.stream_write_counts_hourly(spark, str(tmp_path)).collect()
+    want = Counter((r[2].replace(minute=0, second=0, tzinfo=None), r[5], r[4]) for r in {r[:2]: r for r in LOG}.values())
+    assert {(r["window_start"].astimezone(UTC).replace(tzinfo=None), r["index_name"], r["action"]): r["n_lines"] for r in got} == want
+
+
+def test_a_log_without_files_yet_gives_no_rows(spark, tmp_path):
+    (tmp_path / "doc_ops.parquet").mkdir()
+    assert SJ.stream_quarantine_bad_ops(spark, str(tmp_path)).collect() == []
+    assert SJ.stream_write_counts_hourly(spark, str(tmp_path)).collect() == []
+
+
 def test_late_files_count_in_full(spark):
     """Three files; the last one holds the oldest line and a copy of the first."""
     log_dir, work = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="counts-")
