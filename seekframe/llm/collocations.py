@@ -1,6 +1,6 @@
 """Phrases whose words occur together more often than apart.
 
-Phrases are counted length by length. A task counts in a trie: under the ids of the first
+Phrases are counted length by length. Each core counts its share of the texts in a trie: under the ids of the first
 words hang hash containers of phrase endings, and a container that grows too full bursts
 into one for each next word. When the trie holds too much, its largest subtrees are written
 out whole, as sorted runs. The runs of all tasks are dealt into ranges of phrases, so that
@@ -161,11 +161,22 @@ def windows(lang: str, words: list[bytes], ids: np.ndarray, length: int, shorter
     return at, phrase_hashes([hashes[ids[at + i]] for i in range(length)], lang)
 
 
+def dealt(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each hash and 32 more of its bits, which tell hashes of one shard apart well enough for a filter."""
+    return (hashes % np.uint64(shards)).astype(np.int32), (hashes // np.uint64(shards)).astype(np.uint32)
+
+
+def undealt(shard: int, rest: np.ndarray, shards: int) -> np.ndarray:
+    """The last 32 bits of the hashes that :func:`dealt` took apart."""
+    return (rest.astype(np.uint64) * np.uint64(shards) + np.uint64(shard)) & np.uint64(0xFFFFFFFF)
+
+
 def likely_phrases(texts: DataFrame, length: int, least: int, shorter: np.ndarray | None) -> np.ndarray:
     """The filter of the phrases in encoded texts whose hashes occur ``least`` times.
 
-    Hashes are counted in shards, each held by one task at a time as sorted numbers. ``shorter``
-    is the same filter for phrases of one word less.
+    Hashes are counted in shards, each held by one task at a time as sorted numbers. Hashes that
+    agree in all that is sent of them count together, which only lets more through. ``shorter`` is
+    the same filter for phrases of one word less.
     """
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     allowed = None if shorter is None else texts.sparkSession.sparkContext.broadcast(shorter)
@@ -173,28 +184,28 @@ def likely_phrases(texts: DataFrame, length: int, least: int, shorter: np.ndarra
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, ids in batch.itertuples(index=False):
-                found, n = np.unique(
-                    windows(lang, words.split(b" "), np.frombuffer(ids, dtype=np.uint32), length, allowed and allowed.value)[1], return_counts=True)
-                shard = (found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-                there, first = np.unique(shard, return_index=True)
+                hashes = windows(lang, words.split(b" "), np.frombuffer(ids, dtype=np.uint32), length, allowed and allowed.value)[1]
+                shard, rest = dealt(hashes, shards)
+                found, n = np.unique(shard.astype(np.uint64) << np.uint64(32) | rest, return_counts=True)
+                there, first = np.unique(found >> np.uint64(32), return_index=True)
                 yield pd.DataFrame({
-                    "shard": there.astype(np.int32), "hashes": [x.tobytes() for x in np.split(found, first[1:])][: there.size],
+                    "shard": there.astype(np.int32), "hashes": [x.tobytes() for x in np.split(found.astype(np.uint32), first[1:])][: there.size],
                     "n": [x.tobytes() for x in np.split(n.astype(np.uint32), first[1:])][: there.size]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def total(parts: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-            found, at = np.unique(np.frombuffer(b"".join(p[0] for p in parts), dtype=np.uint64), return_inverse=True)
+            found, at = np.unique(np.frombuffer(b"".join(p[0] for p in parts), dtype=np.uint32), return_inverse=True)
             return found, np.bincount(at, np.frombuffer(b"".join(p[1] for p in parts), dtype=np.uint32), found.size).astype(np.uint32)
 
-        def frequent(parts: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+        def frequent(shard: int, parts: list[tuple[bytes, bytes]]) -> pd.DataFrame:
             found, n = total(parts)
-            return pd.DataFrame({"hash": found[n >= least].view(np.int64)})
+            return pd.DataFrame({"hash": undealt(shard, found[n >= least], shards).view(np.int64)})
 
         now, parts, size = None, [], 0
         for batch in batches:
             for shard, hashes, n in batch.itertuples(index=False):
                 if shard != now and parts:
-                    yield frequent(parts)
+                    yield frequent(now, parts)
                     parts, size = [], 0
                 now, size = shard, size + len(hashes)
                 parts.append((hashes, n))
@@ -202,7 +213,7 @@ def likely_phrases(texts: DataFrame, length: int, least: int, shorter: np.ndarra
                     parts = [tuple(x.tobytes() for x in total(parts))]
                     size = len(parts[0][0])
         if parts:
-            yield frequent(parts)
+            yield frequent(now, parts)
 
     partial = map_batches(texts, count, "shard int, hashes binary, n binary")
     return hash_filter(map_batches(partial.repartition("shard").sortWithinPartitions("shard"), add, "hash bigint"))
@@ -243,9 +254,11 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
 def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray) -> DataFrame:
     """(lang, phrase, n): the phrases of ``length`` words in encoded texts, counted in part by each task.
 
-    Only phrases that pass the filter ``likely`` are counted.
+    Only phrases that pass the filter ``likely`` are counted. There is one task for each core at most: a
+    frequent phrase is written once by every task that meets it, so smaller tasks would write it more often.
     """
-    allowed = texts.sparkSession.sparkContext.broadcast(likely)
+    context = texts.sparkSession.sparkContext
+    allowed = context.broadcast(likely)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers, tries = Ids(), {}
@@ -293,7 +306,7 @@ def sorted_runs(texts: DataFrame, length: int, likely: np.ndarray) -> DataFrame:
                     yield from spilled(MOST_PHRASES // 2)
         yield from spilled(0)
 
-    return map_batches(texts, count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
+    return map_batches(texts.coalesce(context.defaultParallelism), count, "lang string, phrase binary, n bigint").withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def merged(runs: DataFrame) -> DataFrame:
@@ -304,11 +317,11 @@ def merged(runs: DataFrame) -> DataFrame:
 
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, a) for all phrases that occur ``least`` times, single words too, and (lang, n), the words of each language."""
-    texts = saved(encoded(texts), "words")
+    texts = saved(encoded(texts), "words", "zstd")
     found, likely = [], None
     for length in range(1, longest + 1):
         likely = likely_phrases(texts.drop("n"), length, least, likely)
-        runs = saved(sorted_runs(texts.drop("n"), length, likely), f"runs-{length}")
+        runs = saved(sorted_runs(texts.drop("n"), length, likely), f"runs-{length}", "zstd")
         frequent = saved(merged(runs).where(F.col("n") >= least), f"phrases-{length}")
         found.append(frequent.select("lang", F.lit(length).alias("words"), "phrase", F.col("n").alias("a")))
     totals = texts.groupBy("lang").agg(F.sum("n").alias("n"))

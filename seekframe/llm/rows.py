@@ -43,14 +43,14 @@ def remove(spark: SparkSession, folders: list[str]) -> None:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
     This cuts the lineage: later steps survive lost executors without
     repeating the work, and non-deterministic partitioning is fixed.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

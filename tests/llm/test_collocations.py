@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from seekframe.llm import collocations
+from seekframe.llm.rows import FILTER_BITS
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string, n int"
 
@@ -58,3 +59,18 @@ def test_phrases_match_plain_counts(spark, monkeypatch, burst, most, words):
 def test_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations.collocations(spark.createDataFrame([(1, "a b c", "en", None, None)], SCHEMA)).count() == 0
+
+
+def test_phrases_are_written_once_a_core(spark):
+    texts = spark.createDataFrame([("en", "new york city")] * 64, "lang string, text string").repartition(32)
+    everything = np.full(FILTER_BITS // 8, 255, dtype=np.uint8)
+    runs = collocations.sorted_runs(collocations.encoded(texts).drop("n"), 2, everything).collect()
+    assert len(runs) <= 2 * spark.sparkContext.defaultParallelism
+    assert sum(r["n"] for r in runs) == 128
+
+
+def test_dealt_hashes_keep_their_place_in_the_filter():
+    hashes = np.random.default_rng(1).integers(0, 1 << 64, 1000, dtype=np.uint64)
+    shards, rest = collocations.dealt(hashes, 51)
+    back = [int(collocations.undealt(s, rest[i : i + 1], 51)[0]) for i, s in enumerate(shards.tolist())]
+    assert back == [int(h) % (1 << 32) for h in hashes]
