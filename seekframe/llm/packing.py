@@ -26,8 +26,8 @@ from seekframe.llm.rows import keyed, map_batches, running_sums, saved, table
 WINDOW, END = 4096, 2
 #: Lengths are counted in steps of so many tokens.
 STEP = 16
-#: Words whose ids a worker remembers; the ids do not depend on it.
-REMEMBERED = 600_000
+#: New words after which a worker forgets those that it has not met since it last did so; the ids do not depend on it.
+REMEMBERED = 100_000
 #: Letters whose small forms and bytes are plain, and marks that the tokenizer keeps together; not the apostrophe.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
@@ -38,6 +38,7 @@ class Words(dict):
 
     Most text is a word and some marks. The tokenizer lowers such a word and reads it and the
     marks as one piece each, so they go straight to its model; all other text takes the whole way.
+    ``older`` holds words from before the last :meth:`forget`; those that are met again come back.
     """
 
     def __init__(self, path: str):
@@ -50,8 +51,17 @@ class Words(dict):
         letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(256))))
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in letters})
+        self.older = {}
+
+    def forget(self) -> None:
+        """Drop the older words and count all others as older."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, text: str) -> bytes:
+        if (ids := self.older.get(text)) is not None:
+            self[text] = ids
+            return ids
         found = WORD.fullmatch(text)
         if not found:
             ids = array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -69,9 +79,11 @@ _words: dict[str, Words] = {}
 
 
 def remembered(path: str) -> Words:
-    """The worker's own ids by word; it starts anew when it holds too many."""
-    if path not in _words or len(_words[path]) > REMEMBERED:
+    """The worker's own ids by word; it forgets rare words when it holds too many."""
+    if path not in _words:
         _words[path] = Words(path)
+    if len(_words[path]) > REMEMBERED:
+        _words[path].forget()
     return _words[path]
 
 
