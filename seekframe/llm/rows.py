@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,11 +151,24 @@ def running_sums(df: DataFrame, group: list[str], order: list[str], values: list
     )
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInPandas`` with this package sent to the executors, which may not have it installed.
 
     Texts differ in length by orders of magnitude, so the session's batches are bounded by bytes and not by rows alone.
+    Workers wait for further tasks beside those of other steps, so each gives back what it has freed when a task ends.
     """
+
+    def and_release(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from function(batches)
+        release_memory()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context = df.sparkSession.sparkContext
     if not getattr(context, "_seekframe_sent", False):
@@ -166,4 +182,4 @@ def map_batches(df: DataFrame, function: Callable, schema: str | StructType) ->
                         out.write(path, os.path.relpath(path, os.path.dirname(package)))
         context.addPyFile(archive)
         context._seekframe_sent = True
-    return df.mapInPandas(function, schema)
+    return df.mapInPandas(and_release, schema)
