@@ -14,10 +14,13 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ STEP = 16
 REMEMBERED = 100_000
 #: Letters whose small forms and bytes are plain, and marks that the tokenizer keeps together; not the apostrophe.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
+WORD = re.compile(rf"(?P<letters>[{LETTERS}]+)(?P<marks>[!-&(-/:-@\[-`{{-~]*)")
+TOKEN_ID = attrgetter("id")
 
 
 class Words(dict):
@@ -70,10 +74,23 @@ class Words(dict):
         elif (small := text.lower()) != text:
             ids = self[small]
         else:
-            ids = array("H", [token.id for token in self.model.tokenize(text.translate(self.bytes))]).tobytes()
+            ids = self.small(text)
         self[text] = ids
         return ids
 
+    def small(self, letters: str) -> bytes:
+        """The ids of small ``LETTERS`` alone."""
+        plain = letters if letters.isascii() else letters.translate(self.bytes)
+        return array("H", map(TOKEN_ID, self.model.tokenize(plain))).tobytes()
+
+    def of_small(self, column: list[str]) -> list[bytes]:
+        """The ids of many words of small ``LETTERS``."""
+        found = list(map(self.get, column))
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            text = column[i]
+            found[i] = self[text] = self.older.get(text) or self.small(text)
+        return found
+
 
 _words: dict[str, Words] = {}
 
@@ -87,14 +104,39 @@ def remembered(path: str) -> Words:
     return _words[path]
 
 
+def encoded(texts: pd.Series, words: Words) -> list[bytes]:
+    """The ids of each text, as bytes; null is empty.
+
+    Most words come again soon, with other marks or a capital. So the different words of all
+    texts are found first, then the different letters and marks of those, and only these are looked up.
+    """
+
+    def each(column: pa.Array, read: Callable) -> np.ndarray:
+        column = column.dictionary_encode()
+        ids = read(column.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return np.array([*ids, b""], dtype=object)[column.indices.fill_null(-1).to_numpy()]
+
+    def one_by_one(column: list[str]) -> list[bytes]:
+        return [words[text] for text in column]
+
+    lines = pc.replace_substring(pa.array(texts, pa.large_string(), from_pandas=True).fill_null(""), "\n", " ")
+    parts = pc.split_pattern(lines, " ")
+    different = parts.flatten().dictionary_encode()
+    split = pc.extract_regex(different.dictionary, f"^{WORD.pattern}$")
+    letters, marks = pc.struct_field(split, "letters"), pc.struct_field(split, "marks")
+    other = pc.if_else(split.is_null(), different.dictionary, None)
+    ids = each(pc.utf8_lower(letters), words.of_small) + each(marks, one_by_one) + each(other, one_by_one)
+    in_order, ends = ids[different.indices.to_numpy()].tolist(), parts.offsets.to_numpy().tolist()
+    return [b"".join(in_order[start:end]) for start, end in zip(ends, ends[1:])]
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
     """(key, id, tokens, ids) from (key, id, text): ids are compressed little-endian 16-bit numbers."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = np.array([end], dtype="<u2").tobytes()
         for batch in batches:
-            words = remembered(tokenizer)
-            ids = [b"".join(map(words.__getitem__, (t or "").replace("\n", " ").split(" "))) + last for t in batch.pop("text")]
+            ids = [x + last for x in encoded(batch.pop("text"), remembered(tokenizer))]
             yield batch.assign(tokens=[len(x) // 2 for x in ids], ids=[zlib.compress(x, 1) for x in ids])
 
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("key", "id"))
